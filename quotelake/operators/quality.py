@@ -149,10 +149,10 @@ def response_field_gaps(accepted_responses: DataFrame) -> DataFrame:
     def count_where(pred) -> Column:
         return F.coalesce(F.size(F.filter(F.col("_arr"), pred)), F.lit(0)).cast("long")
 
-    cols = {
-        out: count_where(lambda e, f=field: ~J.is_usable_number(J.field(e, f)))
-        for out, field in _NUMBER_GAP_FIELDS.items()
-    }
+    def lacks(field: str):
+        return lambda e: ~J.is_usable_number(J.field(e, field))
+
+    cols = {out: count_where(lacks(field)) for out, field in _NUMBER_GAP_FIELDS.items()}
     cols["text_numbers"] = count_where(lambda e: J.is_numeric_text(J.field(e, "market_cap")))
     return parsed.select("response_id", "fetched_at", "elements", *[c.alias(n) for n, c in cols.items()])
 

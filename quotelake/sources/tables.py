@@ -37,9 +37,20 @@ def read_layer(spark: SparkSession, path: str, schema: StructType, missing_ok: b
         raise
 
 
+def clustered_by_day(df: DataFrame) -> DataFrame:
+    """Rebalance rows by day before a partitioned write.
+
+    Rows of a day meet in few tasks, so a day becomes a few large files
+    instead of one small file per input task. Adaptive execution splits a day
+    holding a large share of the rows across several tasks and merges small
+    days, so neither skew nor tiny files follow from the data.
+    """
+    return df.hint("rebalance", *DATE_PARTITIONS)
+
+
 def append_by_day(df: DataFrame, path: str) -> None:
     """Append rows to a layer under their ``year/month/day`` partitions."""
-    df.write.mode("append").partitionBy(*DATE_PARTITIONS).parquet(path)
+    clustered_by_day(df).write.mode("append").partitionBy(*DATE_PARTITIONS).parquet(path)
 
 
 def overwrite_days(df: DataFrame, path: str) -> None:
@@ -49,7 +60,8 @@ def overwrite_days(df: DataFrame, path: str) -> None:
     folders at commit, so a failed job leaves no half-written day visible.
     """
     (
-        df.write.mode("overwrite")
+        clustered_by_day(df)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*DATE_PARTITIONS)
         .parquet(path)
