@@ -33,10 +33,18 @@ def is_number(c: ColumnOrName) -> Column:
 def is_kept(price: ColumnOrName = "current_price", cap: ColumnOrName = "market_cap") -> Column:
     """The silver cleaning rule: price and cap present and not NaN, price > 0.
 
-    Never null, so it can be negated safely.
+    Never null (a null price or cap makes the null checks false), so it can
+    be negated safely; written as plain conjuncts so the null checks and
+    ``price > 0`` reach the Parquet scan.
     """
     price, cap = to_col(price), to_col(cap)
-    return F.coalesce(is_number(price) & is_number(cap) & (price > 0), F.lit(False))
+    return (
+        price.isNotNull()
+        & cap.isNotNull()
+        & ~F.isnan(price)
+        & ~F.isnan(cap)
+        & (price > 0)
+    )
 
 
 def is_incomplete(price: ColumnOrName = "current_price", cap: ColumnOrName = "market_cap") -> Column:

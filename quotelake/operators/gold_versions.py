@@ -24,6 +24,14 @@ GOLD_VALUE_COLUMNS = [
 ]
 
 
+def _runs_of(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per (keys, run): its run and snapshot times. A hash
+    aggregation shrinks the table to runs before the ordering on a struct,
+    which Spark evaluates with a sort-based aggregation."""
+    extra = [c for c in ("snapshot_at", "run_at") if c not in keys]
+    return runs.groupBy(*keys, "run_id").agg(*[F.max(c).alias(c) for c in extra])
+
+
 def latest_version(runs: DataFrame) -> DataFrame:
     """All rows of the newest run, values as stored; empty when there is no
     run. The run id is resolved first and filtered as a literal, which
@@ -37,9 +45,9 @@ def latest_version(runs: DataFrame) -> DataFrame:
 def latest_per_day(runs: DataFrame) -> DataFrame:
     """For each stored day, the rows of its newest run, with the number of
     runs stored that day."""
-    per_day = runs.groupBy(*DATE_PARTITIONS).agg(
+    per_day = _runs_of(runs, DATE_PARTITIONS).groupBy(*DATE_PARTITIONS).agg(
         F.max(F.struct("snapshot_at", "run_at", "run_id"))["run_id"].alias("run_id"),
-        F.count_distinct("run_id").alias("runs_that_day"),
+        F.count(F.lit(1)).alias("runs_that_day"),
     )
     return join_small(runs, per_day, [*DATE_PARTITIONS, "run_id"]).select(
         *DATE_PARTITIONS,
@@ -80,7 +88,7 @@ def runs_per_day(runs: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
 def one_run_per_snapshot(runs: DataFrame) -> DataFrame:
     """Archive rows of the newest run (greatest run_at, then run_id) of each
     summarised snapshot."""
-    chosen = runs.groupBy("snapshot_at").agg(
+    chosen = _runs_of(runs, ["snapshot_at"]).groupBy("snapshot_at").agg(
         F.max(F.struct("run_at", "run_id"))["run_id"].alias("run_id")
     )
     return join_small(runs, chosen, ["snapshot_at", "run_id"], "left_semi")
