@@ -222,6 +222,9 @@ def merge_into_history(spark: SparkSession, new_top: DataFrame, lake: Lake) -> N
     if not days:
         return
     stored = T.in_days(read_gold_history(spark, lake), days)
+    if stored.isEmpty():
+        overwrite_days(new_rows.select(*stored.columns), lake.gold_history)
+        return
     kept = join_small(stored, keys, "snapshot_at", "left_anti")
     combined = kept.unionByName(new_rows.select(*kept.columns)).checkpoint(eager=True)
     overwrite_days(combined, lake.gold_history)

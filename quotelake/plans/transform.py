@@ -163,9 +163,14 @@ def replace_snapshots(
 
     The combined days are checkpointed to the shared folder before the
     overwrite, since a layer cannot be overwritten while it is being read.
+    Days with nothing stored yet take the new rows directly.
     """
+    stored = in_days(read_layer(spark), days)
+    if stored.isEmpty():
+        overwrite_days(new_rows.select(*stored.columns), path)
+        return
     shared_dir(spark)
-    kept = join_small(in_days(read_layer(spark), days), keys, SNAPSHOT_KEY, "left_anti")
+    kept = join_small(stored, keys, SNAPSHOT_KEY, "left_anti")
     combined = kept.unionByName(new_rows.select(*kept.columns)).checkpoint(eager=True)
     overwrite_days(combined, path)
 
