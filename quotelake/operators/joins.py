@@ -12,9 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.session import shared_dir
+
 # Largest small side (rows) that is broadcast. Small sides here are one row per
 # snapshot or per day, a few dozen bytes each.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def join_small(
@@ -25,7 +27,12 @@ def join_small(
     row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Join ``big`` with an aggregated ``small`` side, broadcasting it only
-    when its checked size is within ``row_limit``."""
+    when its checked size is within ``row_limit``.
+
+    The small side is checkpointed to the shared folder first, so the
+    aggregation behind it runs once for both the size check and the join."""
+    shared_dir(small.sparkSession)
+    small = small.checkpoint(eager=True)
     n = small.count()
     side = F.broadcast(small) if n <= row_limit else small
     return big.join(side, on, how)

@@ -7,11 +7,12 @@ small per-row-group counts move on to the per-snapshot aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import json_fields as J
 from quotelake.functions import quotes as Q
+from quotelake.session import shared_dir
 from quotelake.sources import responses as R
 from quotelake.sources.schemas import DATE_PARTITIONS, SNAPSHOT_KEY
 
@@ -157,64 +158,100 @@ def response_field_gaps(accepted_responses: DataFrame) -> DataFrame:
     return parsed.select("response_id", "fetched_at", "elements", *[c.alias(n) for n, c in cols.items()])
 
 
-# Width of the time buckets used to find responses fetched during another
-# response's delivery window.
-LATE_BUCKET_SECONDS = 3600
+def dense_rank(df: DataFrame, column: str, out: str) -> DataFrame:
+    """Distinct values of ``column`` with their 0-based dense rank ``out``.
 
+    A distributed sort orders the values; each value's rank is the number of
+    values in earlier sort partitions (a table of one row per partition) plus
+    its position within its own partition. The sorted values are
+    checkpointed so both uses see the same partitioning.
+    """
+    shared_dir(df.sparkSession)
+    values = (
+        df.select(F.col(column).alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .distinct()
+        .orderBy("_v")
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    sizes = values.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    first_id = F.shiftleft(F.col("_pid").cast("long"), 33)
+    return values.join(F.broadcast(offsets), "_pid").select(
+        F.col("_v").alias(column), (F.col("_off") + F.col("_mid") - first_id).alias(out)
+    )
 
-def late_landed(responses: DataFrame, bucket_seconds: int = LATE_BUCKET_SECONDS) -> DataFrame:
-    """Responses overtaken by at least one response fetched after them but
-    landed before them, with the number of such responses and their delay.
 
-    A response s can overtake r only if r.fetched_at < s.fetched_at and
-    s.landed_at < r.landed_at; with s landing after it was fetched, s was
-    fetched inside r's delivery window (r.fetched_at, r.landed_at). Each r is
-    spread over the hour buckets of its own window and equi-joined with
-    responses fetched in those buckets, so the work follows the delivery
-    delays rather than all pairs of responses. A response that landed before
-    it was fetched (clock error) is joined by its landing time as well.
-    """
-    micros = F.lit(bucket_seconds * 1_000_000)
+def _shr(c: Column, k: Column) -> Column:
+    """``c >> k`` with a per-row shift."""
+    return F.call_function("shiftright", c, k)
+
+
+def _levels(n: int) -> int:
+    return max(1, int(n - 1).bit_length()) if n > 1 else 1
 
-    def bucket(c: str) -> Column:
-        return F.floor(F.unix_micros(c) / micros).cast("long")
 
+def late_landed(responses: DataFrame) -> DataFrame:
+    """Responses overtaken by at least one response fetched after them but
+    landed before them, with the number of such responses and their delay.
+
+    Counting, for every response r, the responses s with a greater fetch time
+    and a smaller landing time is a two-dimensional dominance count. With
+    fetch and landing times replaced by dense ranks a and b, the set
+    {a_s > a_r} is a disjoint union of at most L dyadic blocks of a (one per
+    bit of a_r that is 0), and {b_s < b_r} likewise of b (one per bit that is
+    1). Each response is emitted once per (a-block, b-block) level pair as a
+    point, points are counted per block key, and each response's query keys
+    are equi-joined with those counts and summed. The work is n * L^2 rows
+    with L = log2(n): no pairs of responses are formed and no group grows
+    with the data, whatever the delivery delays."""
     base = responses.select("response_id", "fetched_at", "landed_at").where(
         F.col("fetched_at").isNotNull() & F.col("landed_at").isNotNull()
     )
-    windows = base.where(F.col("landed_at") > F.col("fetched_at")).select(
-        F.col("response_id").alias("r_id"),
-        F.col("fetched_at").alias("r_fetched"),
-        F.col("landed_at").alias("r_landed"),
-        F.explode(F.sequence(bucket("fetched_at"), bucket("landed_at"))).alias("bucket"),
-    )
-    # Candidates keyed by the bucket of their fetch time and, when they landed
-    # before they were fetched, by the bucket of their landing time too.
-    by_fetch = base.select(
-        F.col("response_id").alias("s_id"),
-        F.col("fetched_at").alias("s_fetched"),
-        F.col("landed_at").alias("s_landed"),
-        bucket("fetched_at").alias("bucket"),
+    fetch_rank = dense_rank(base, "fetched_at", "a")
+    land_rank = dense_rank(base, "landed_at", "b")
+    levels = _levels(max(fetch_rank.count(), land_rank.count()))
+    ranked = base.join(fetch_rank, "fetched_at").join(land_rank, "landed_at")
+    ranked = ranked.checkpoint(eager=True)
+
+    lv = F.sequence(F.lit(0), F.lit(levels - 1))
+    a, b = F.col("a"), F.col("b")
+    blocks = ranked.select(a, b, F.explode(lv).alias("j")).select(
+        "a", "b", "j", F.explode(lv).alias("i")
     )
-    by_landing = base.where(F.col("landed_at") < F.col("fetched_at")).select(
-        F.col("response_id").alias("s_id"),
-        F.col("fetched_at").alias("s_fetched"),
-        F.col("landed_at").alias("s_landed"),
-        bucket("landed_at").alias("bucket"),
-    )
-    candidates = by_fetch.unionByName(by_landing)
-    pairs = (
-        windows.join(candidates, "bucket")
-        .where(
-            (F.col("s_fetched") > F.col("r_fetched")) & (F.col("s_landed") < F.col("r_landed"))
+    points = blocks.groupBy(
+        "j", "i",
+        _shr(a, F.col("j")).alias("ka"),
+        _shr(b, F.col("i")).alias("kb"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+    def bit(c, k):
+        return _shr(c, k).bitwiseAND(F.lit(1))
+
+    queries = (
+        ranked.select("response_id", a, b, F.explode(lv).alias("j"))
+        .where(bit(a, F.col("j")) == 0)
+        .select("response_id", "a", "b", "j", F.explode(lv).alias("i"))
+        .where(bit(b, F.col("i")) == 1)
+        .select(
+            "response_id", "j", "i",
+            _shr(a, F.col("j")).bitwiseOR(F.lit(1)).alias("ka"),
+            _shr(b, F.col("i")).bitwiseXOR(F.lit(1)).alias("kb"),
         )
-        .select("r_id", "s_id")
-        .distinct()
     )
-    counts = pairs.groupBy("r_id").agg(F.count(F.lit(1)).alias("overtaken_by"))
+    counts = (
+        queries.join(points, ["j", "i", "ka", "kb"])
+        .groupBy("response_id")
+        .agg(F.sum("n").alias("overtaken_by"))
+    )
     delay = F.floor(
         (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / F.lit(1_000_000)
     ).cast("long")
-    return base.join(counts.withColumnRenamed("r_id", "response_id"), "response_id").select(
-        "response_id", "fetched_at", "landed_at", "overtaken_by", delay.alias("delay_seconds")
+    return base.join(counts, "response_id").select(
+        "response_id", "fetched_at", "landed_at",
+        F.col("overtaken_by").cast("long").alias("overtaken_by"),
+        delay.alias("delay_seconds"),
     )
