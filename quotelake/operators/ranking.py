@@ -56,3 +56,9 @@ def gold_top(silver: DataFrame, n: int = 20, by: Sequence[str] = (SNAPSHOT_KEY,)
         round2("price_change_percentage_24h").alias("price_change_percentage_24h"),
         *extra,
     )
+
+
+def preview(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in a stated order (a run report's sample rows);
+    Spark plans it as a top-k without a full sort."""
+    return df.orderBy(*order).limit(n)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.sources import schemas
@@ -134,3 +135,29 @@ class Lake:
             if "PATH_NOT_FOUND" in str(err.getCondition() or err):
                 return spark.createDataFrame([], schemas.RUN_LOG)
             raise
+
+
+def conform(df: DataFrame, schema: StructType = schemas.BRONZE) -> DataFrame:
+    """Project ``df`` onto ``schema``: columns in schema order, each present
+    one converted with ``try_cast`` (so an integer column of one file and a
+    double column of another agree, and junk text becomes null), absent ones
+    as typed nulls, extra columns dropped."""
+    present = set(df.columns)
+    cols = []
+    for field in schema.fields:
+        if field.name in present:
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def read_drifting_files(spark: SparkSession, paths: list[str], schema: StructType = schemas.BRONZE) -> DataFrame:
+    """Read Parquet files whose column sets or types differ (each file keeps
+    the types it was written with) as one table: every file is read with its
+    own schema, conformed, and the results are unioned by name."""
+    frames = [conform(spark.read.parquet(p), schema) for p in paths]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out

@@ -185,3 +185,28 @@ def test_top10_is_prefix_of_top20(spark):
     ranks = [r["rank"] for r in top20.orderBy("rank").collect()][:10]
     assert [r["rank"] for r in top10] == ranks
     assert top10[0]["market_cap_billions"] == pytest.approx(1342.837377877)
+
+
+def test_conform_handles_drifting_and_missing_columns(spark, scratch_dir):
+    from quotelake.sources.schemas import BRONZE
+    from quotelake.sources.tables import read_drifting_files
+
+    # Two made-up bronze files: one with an integer market cap and no 7-day
+    # change, one with a double market cap, an extra column and a junk price.
+    a = spark.createDataFrame([("x", 10, 1.5)], "id string, market_cap long, current_price double")
+    b = spark.createDataFrame([("y", 2.5e10, "n/a", 3)], "id string, market_cap double, current_price string, market_cap_rank int")
+    a.write.parquet(f"{scratch_dir}/a")
+    b.write.parquet(f"{scratch_dir}/b")
+    df = read_drifting_files(spark, [f"{scratch_dir}/a", f"{scratch_dir}/b"])
+    assert df.schema == BRONZE
+    rows = {r["id"]: r for r in df.collect()}
+    assert rows["x"]["market_cap"] == 10.0 and rows["x"]["current_price"] == 1.5
+    assert rows["y"]["market_cap"] == 2.5e10 and rows["y"]["current_price"] is None
+    assert rows["x"]["price_change_percentage_7d_in_currency"] is None
+
+
+def test_preview_is_first_rows_in_order(spark):
+    from quotelake.operators.ranking import preview
+
+    top = top_of(logged_sample(spark))
+    assert [r["rank"] for r in preview(top, ["rank"], 3).collect()] == [1, 2, 3]
