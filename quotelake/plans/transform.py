@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -78,6 +79,20 @@ def of_snapshot(layer: DataFrame, snapshot_micros: int) -> DataFrame:
     )
 
 
+def run_together(*jobs: Callable[[], object]) -> list:
+    """Run independent Spark jobs concurrently from driver threads (Spark
+    schedules jobs of one application in parallel) and return their results
+    in order. Every job is waited for; the first failure is then raised, so
+    a failed layer never leaves another one half-submitted."""
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        errors = [f.exception() for f in futures]
+    for err in errors:
+        if err is not None:
+            raise err
+    return [f.result() for f in futures]
+
+
 # Builders of each layer from bronze rows.
 
 
@@ -142,10 +157,12 @@ def refresh_days(
         rows = day_rows(bronze, days)
     if not days:
         return LayerReport(0, 0, [])
-    bronze_rows, silver_rows = write_silver(rows, lake, processed_at)
-    write_quarantine(rows, lake)
+    (bronze_rows, silver_rows), _, _ = run_together(
+        lambda: write_silver(rows, lake, processed_at),
+        lambda: write_quarantine(rows, lake),
+        lambda: overwrite_days(stats_of(rows), lake.gold_market_stats),
+    )
     overwrite_days(top_of(in_days(lake.read_silver(spark), days), top_n), lake.gold_top20)
-    overwrite_days(stats_of(rows), lake.gold_market_stats)
     return LayerReport(bronze_rows, silver_rows, days)
 
 
@@ -191,12 +208,18 @@ def refresh_snapshots(
     if not days:
         return LayerReport(0, 0, [])
     counted, observed = _observe_counts(rows, "snapshot_counts")
-    replace_snapshots(spark, lake.read_silver, lake.silver, silver_of(counted, processed_at), keys, days)
+    run_together(
+        lambda: replace_snapshots(
+            spark, lake.read_silver, lake.silver, silver_of(counted, processed_at), keys, days
+        ),
+        lambda: replace_snapshots(spark, lake.read_quarantine, lake.quarantine, quarantine_of(rows), keys, days),
+        lambda: replace_snapshots(
+            spark, lake.read_gold_market_stats, lake.gold_market_stats, stats_of(rows), keys, days
+        ),
+    )
     metrics = observed.get
-    replace_snapshots(spark, lake.read_quarantine, lake.quarantine, quarantine_of(rows), keys, days)
     silver = join_small(in_days(lake.read_silver(spark), days), keys, SNAPSHOT_KEY, "left_semi")
     replace_snapshots(spark, lake.read_gold_top20, lake.gold_top20, top_of(silver, top_n), keys, days)
-    replace_snapshots(spark, lake.read_gold_market_stats, lake.gold_market_stats, stats_of(rows), keys, days)
     return LayerReport(int(metrics["bronze_rows"]), int(metrics["silver_rows"]), days)
 
 
