@@ -32,50 +32,75 @@ class IngestReport:
     rows_per_snapshot: DataFrame
 
 
-def new_fetches(accepted_responses: DataFrame, stored_bronze: DataFrame) -> DataFrame:
-    """Accepted responses whose fetch time bronze does not hold yet."""
-    stored = stored_bronze.select(F.col(SNAPSHOT_KEY).alias("fetched_at")).distinct()
-    return join_small(accepted_responses, stored, "fetched_at", "left_anti")
+def triage(responses: DataFrame) -> DataFrame:
+    """One narrow row per response: id, fetch time, whether it is accepted,
+    and a digest of its body (to recognise re-deliveries). Bodies are read
+    once here; every later decision is made on this small table."""
+    return responses.select(
+        "response_id",
+        "fetched_at",
+        R.is_accepted().alias("accepted"),
+        F.sha2(F.col("body"), 256).alias("body_sha"),
+    )
+
+
+def plan_ingest(spark: SparkSession, responses: DataFrame, lake: Lake) -> DataFrame:
+    """Which responses this run writes, as (response_id, accepted): rejected
+    responses not quarantined before, and for every accepted fetch that
+    bronze does not hold yet, its first delivery (smallest id among copies
+    with the same body). Checkpointed, so the decisions stay fixed while the
+    same tables are appended to."""
+    shared_dir(spark)
+    tri = triage(responses).checkpoint(eager=True)
+    stored_rejects = lake.read_rejected(spark).select("response_id")
+    new_rejects = (
+        tri.where(~F.col("accepted")).select("response_id").join(stored_rejects, "response_id", "left_anti")
+    )
+    stored = lake.read_bronze(spark).select(F.col(SNAPSHOT_KEY).alias("fetched_at")).distinct()
+    first = (
+        tri.where(F.col("accepted"))
+        .groupBy("fetched_at", "body_sha")
+        .agg(F.min("response_id").alias("response_id"))
+        .join(stored, "fetched_at", "left_anti")
+        .select("response_id", "fetched_at")
+    )
+    return (
+        new_rejects.select("response_id", F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(False).alias("accepted"))
+        .unionByName(first.withColumn("accepted", F.lit(True)))
+        .checkpoint(eager=True)
+    )
 
 
 def quarantine_rejected(spark: SparkSession, responses: DataFrame, lake: Lake) -> int:
     """Append rejected responses not quarantined before, unchanged plus their
     reason, under the UTC date of their fetch. Returns how many were added."""
-    shared_dir(spark)
-    stored_rejects = lake.read_rejected(spark).select("response_id")
-    new_reject_ids = (
-        R.rejected(responses).select("response_id").join(stored_rejects, "response_id", "left_anti")
-    ).checkpoint(eager=True)
-    n_rejected = new_reject_ids.count()
-    if n_rejected:
-        rejected = join_small(R.rejected(responses), new_reject_ids, "response_id", "left_semi")
-        append_by_day(Q.with_utc_date_parts(rejected, "fetched_at"), lake.rejected_responses)
-    return n_rejected
+    plan = plan_ingest(spark, responses, lake).where(~F.col("accepted")).select("response_id")
+    return _write_rejects(responses, plan, lake)
 
 
-def ingest(spark: SparkSession, responses: DataFrame, lake: Lake) -> IngestReport:
-    """Run one ingest of ``responses`` into ``lake``.
+def _write_rejects(responses: DataFrame, reject_ids: DataFrame, lake: Lake) -> int:
+    n = reject_ids.count()
+    if n:
+        rows = join_small(responses, reject_ids, "response_id", "left_semi")
+        rows = rows.withColumn("reason", R.reject_reason())
+        append_by_day(Q.with_utc_date_parts(rows, "fetched_at"), lake.rejected_responses)
+    return n
 
-    The keys of what is new (rejected response ids, fetch times not yet in
-    bronze) are resolved first and checkpointed to the shared folder: they are
-    small, and pinning them keeps the run's decisions fixed while the same
-    tables are appended to.
-    """
-    n_rejected = quarantine_rejected(spark, responses, lake)
 
-    stored = lake.read_bronze(spark).select(F.col(SNAPSHOT_KEY).alias("fetched_at")).distinct()
-    new_keys = (
-        R.accepted(responses).select("fetched_at").distinct().join(stored, "fetched_at", "left_anti")
-    ).checkpoint(eager=True)
-    fresh = join_small(R.accepted(responses), new_keys, "fetched_at", "left_semi")
-    append_by_day(R.to_bronze(fresh), lake.bronze)
-
-    written = join_small(
-        lake.read_bronze(spark),
-        new_keys.withColumnRenamed("fetched_at", SNAPSHOT_KEY),
-        SNAPSHOT_KEY,
-        "left_semi",
-    )
+def ingest(spark: SparkSession, responses: DataFrame, lake: Lake) -> IngestReport:
+    """Run one ingest of ``responses`` into ``lake``: quarantine new
+    rejects, append bronze rows of fetches not stored yet (each re-delivered
+    fetch once), and report the rows appended per snapshot."""
+    plan = plan_ingest(spark, responses, lake)
+    n_rejected = _write_rejects(responses, plan.where(~F.col("accepted")).select("response_id"), lake)
+
+    parse_ids = plan.where(F.col("accepted")).select("response_id")
+    if not parse_ids.isEmpty():
+        chosen = join_small(responses, parse_ids, "response_id", "left_semi")
+        append_by_day(R.to_bronze(chosen, dedupe=False), lake.bronze)
+
+    fetched = plan.where(F.col("accepted")).select(F.col("fetched_at").alias(SNAPSHOT_KEY)).distinct()
+    written = join_small(lake.read_bronze(spark), fetched, SNAPSHOT_KEY, "left_semi")
     per_snapshot = written.groupBy(SNAPSHOT_KEY).agg(F.count(F.lit(1)).alias("rows"))
     n_rows = written.count()
     return IngestReport(n_rejected, n_rows, per_snapshot)

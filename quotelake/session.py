@@ -36,12 +36,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    Only when neither is set, as in a local session, a fresh folder is made and
-    registered as the checkpoint directory.
+    Only a local session without one gets a fresh folder of its own; on a
+    cluster a machine-local folder would not survive the loss of an executor,
+    so the setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir must name a shared folder (for example on HDFS or an "
+                "object store): jobs checkpoint small key tables there and write run outputs under it"
+            )
         current = tempfile.mkdtemp(prefix="quotelake-checkpoints-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

@@ -134,11 +134,13 @@ def parse_payloads(accepted_responses: DataFrame) -> DataFrame:
 PAYLOAD_NUMBER_FIELDS = [f for f in NUMBER_FIELDS if f != "price_change_percentage_7d_in_currency"]
 
 
-def to_bronze(accepted_responses: DataFrame) -> DataFrame:
-    """Bronze rows of accepted responses, each re-delivered fetch once:
-    the eleven fields, ``ingestion_timestamp`` = ``fetched_at`` and the UTC
+def to_bronze(accepted_responses: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Bronze rows of accepted responses, each re-delivered fetch once (pass
+    ``dedupe=False`` when the responses were already chosen): the eleven
+    fields, ``ingestion_timestamp`` = ``fetched_at`` and the UTC
     ``year``/``month``/``day`` strings."""
-    rows = elements(first_deliveries(accepted_responses), keep=["fetched_at"]).select(
+    chosen = first_deliveries(accepted_responses) if dedupe else accepted_responses
+    rows = elements(chosen, keep=["fetched_at"]).select(
         *coin_columns(), F.col("fetched_at").alias("ingestion_timestamp")
     )
     return rows.withColumns(utc_date_parts("ingestion_timestamp"))
