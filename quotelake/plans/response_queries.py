@@ -6,7 +6,6 @@ Each takes a Spark session and the landing folder and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotelake.operators import quality
 from quotelake.plans import ingest as ingest_job

@@ -41,7 +41,10 @@ def shared_dir(spark: SparkSession) -> str:
     so the setting is required there.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if not current and spark.conf.get("spark.checkpoint.dir", None):
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        current = sc.getCheckpointDir()
     if not current:
         if not sc.master.startswith("local"):
             raise RuntimeError(

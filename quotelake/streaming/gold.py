@@ -67,11 +67,7 @@ def stream_silver_path(lake: Lake) -> str:
 
 
 # Cleaned rows stored per (day, micro-batch): silver columns plus the batch id.
-STREAM_SILVER = StructType(
-    schemas.SILVER.fields[:-3]
-    + schemas.SILVER.fields[-3:]
-    + [StructField(BATCH_COLUMN, LongType(), True)]
-)
+STREAM_SILVER = StructType(schemas.SILVER.fields + [StructField(BATCH_COLUMN, LongType(), True)])
 
 
 def start_snapshot_top20(

@@ -16,7 +16,7 @@ from quotelake.session import configure
 from quotelake.sources import schemas
 from quotelake.sources.tables import Lake, read_source
 from tests.conftest import data_root
-from tests.fixtures import UTC, bronze_rows, edge_rows, logged_sample
+from tests.fixtures import UTC, edge_rows, logged_sample
 from tests.helpers import assert_same_rows, spark_frame
 
 PROCESSED = "2026-03-30T03:00:00Z"
