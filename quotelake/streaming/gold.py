@@ -97,8 +97,8 @@ def start_snapshot_top20(
                 .partitionBy(*DATE_PARTITIONS, BATCH_COLUMN)
                 .parquet(silver_path)
             )
-            stored = read_layer(spark, silver_path, STREAM_SILVER)
-            silver = join_small(in_days(stored, days), keys, SNAPSHOT_KEY, "left_semi")
+            stored = in_days(read_layer(spark, silver_path, STREAM_SILVER), days)
+            silver = of_snapshots(stored, keys)
             top = ranking.gold_top(silver, n=top_n, by=(SNAPSHOT_KEY,), extra=DATE_PARTITIONS)
             replace_snapshots(spark, lake.read_gold_top20, lake.gold_top20, top, keys, days)
         if live_headline:
@@ -107,6 +107,21 @@ def start_snapshot_top20(
     return _start(bronze_stream, upsert, checkpoint, "append", available_now)
 
 
+# Most snapshots a micro-batch may touch for them to be filtered as constants.
+LITERAL_KEY_LIMIT = 10_000
+
+
+def of_snapshots(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Stored rows of the snapshots in ``keys``. A micro-batch touches a
+    bounded number of snapshots, so their times are applied as constants,
+    which Parquet footer statistics use to skip files of other snapshots;
+    past ``LITERAL_KEY_LIMIT`` a semi join is used instead."""
+    micros = keys.select(F.unix_micros(SNAPSHOT_KEY).alias("m")).limit(LITERAL_KEY_LIMIT + 1).collect()
+    if len(micros) > LITERAL_KEY_LIMIT:
+        return join_small(stored, keys, SNAPSHOT_KEY, "left_semi")
+    return stored.where(F.col(SNAPSHOT_KEY).isin(*[ts_literal(r["m"]) for r in micros]))
+
+
 def live_path(lake: Lake) -> str:
     return f"{lake.root.rstrip('/')}/gold/live_headline"
 
