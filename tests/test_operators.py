@@ -17,9 +17,15 @@ from tests.fixtures import UTC, bronze_rows, edge_rows, logged_sample
 PROCESSED = "2026-03-30T03:00:00Z"
 
 
-@pytest.fixture(autouse=True)
-def _utc(spark):
+@pytest.fixture(autouse=True, params=["true", "false"], ids=["ansi", "legacy"])
+def _utc(spark, request):
+    """Every test runs with ANSI SQL mode on and off: the operators use
+    ``try_`` casts and explicit range checks, so both give the same rows."""
     configure(spark)
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield
+    spark.conf.set("spark.sql.ansi.enabled", previous)
 
 
 def top_of(bronze):
