@@ -141,3 +141,24 @@ def test_missing_layer_reads_empty(spark, scratch_dir):
     lake = Lake(os.path.join(scratch_dir, "never-written"))
     assert lake.read_gold_top20(spark).count() == 0
     assert lake.read_gold_top20(spark).schema == schemas.GOLD_TOP
+
+
+def test_latest_written_file_is_the_newest_file(spark, scratch_dir):
+    responses = read_source(spark, str(data_root() / "sf0.001"), "market_responses")
+    lake = Lake(scratch_dir)
+    ingest.ingest(spark, responses, lake)
+    rows = layer_queries.latest_written_file(lake.read_bronze(spark)).collect()
+    assert rows
+    paths = {r["file_path"] for r in rows}
+    assert len(paths) == 1
+    files = [
+        os.path.join(d, f)
+        for d, _, names in os.walk(lake.bronze)
+        for f in names
+        if f.endswith(".parquet")
+    ]
+    newest = max(os.path.getmtime(f) for f in files)
+    chosen = paths.pop().replace("file:", "")
+    assert abs(os.path.getmtime(chosen) - newest) < 1e-3
+    expected = spark.read.parquet(chosen).count()
+    assert len(rows) == expected
