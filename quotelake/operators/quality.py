@@ -143,7 +143,7 @@ def response_field_gaps(accepted_responses: DataFrame) -> DataFrame:
     Counted with array filters on each response's parsed body: no explode and
     no shuffle."""
     arr = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
-    parsed = accepted_responses.select(
+    parsed = R.spread(accepted_responses).select(
         "response_id", "fetched_at", R.array_length("body").cast("int").alias("elements"), arr.alias("_arr")
     )
 
