@@ -38,6 +38,27 @@ def utc_day_of(micros: int) -> tuple[str, str, str]:
     return (f"{u.year:04d}", f"{u.month:02d}", f"{u.day:02d}")
 
 
+def newest_day(layer: DataFrame) -> tuple[str, str, str] | None:
+    """The greatest (year, month, day) partition of a day-partitioned layer.
+    Only partition columns are read, so Spark touches file footers, not
+    data pages."""
+    best = layer.agg(F.max(F.struct("year", "month", "day")).alias("d")).first()["d"]
+    return None if best is None else (best["year"], best["month"], best["day"])
+
+
+def newest_micros_by_day(layer: DataFrame, key: str = SNAPSHOT_KEY) -> int | None:
+    """Newest timestamp of a layer written by this package's writers, whose
+    day partitions are the UTC date of ``key`` by construction: the newest
+    day is found from partition values, then the maximum is taken inside that
+    day only (one pruned partition instead of the whole history)."""
+    day = newest_day(layer)
+    if day is None:
+        return None
+    y, m, d = day
+    one_day = layer.where((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
+    return newest_micros(one_day, key)
+
+
 def latest_snapshot(bronze: DataFrame, key: str = SNAPSHOT_KEY) -> DataFrame:
     """All rows of the newest snapshot, chosen before any cleaning.
 

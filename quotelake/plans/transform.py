@@ -27,7 +27,13 @@ from pyspark.sql import functions as F
 from quotelake.functions import quotes as Q
 from quotelake.operators import cleaning, ranking, stats
 from quotelake.operators.joins import join_small
-from quotelake.operators.snapshots import NoSnapshotError, newest_micros, ts_literal, utc_day_of
+from quotelake.operators.snapshots import (
+    NoSnapshotError,
+    newest_micros,
+    newest_micros_by_day,
+    ts_literal,
+    utc_day_of,
+)
 from quotelake.session import shared_dir
 from quotelake.sources.schemas import DATE_PARTITIONS, SNAPSHOT_KEY
 from quotelake.sources.tables import Lake, overwrite_days
@@ -229,9 +235,13 @@ class TransformResult:
     report: LayerReport
 
 
-def newest_snapshot_micros(bronze: DataFrame) -> int:
-    """The newest snapshot time; raises ``NoSnapshotError`` when there is none."""
-    newest = newest_micros(bronze, SNAPSHOT_KEY)
+def newest_snapshot_micros(bronze: DataFrame, by_day: bool = False) -> int:
+    """The newest snapshot time; raises ``NoSnapshotError`` when there is none.
+
+    With ``by_day`` (bronze read from a layer written by ``append_by_day``,
+    whose partitions are the UTC day of each snapshot) only the newest day
+    partition is scanned."""
+    newest = newest_micros_by_day(bronze) if by_day else newest_micros(bronze, SNAPSHOT_KEY)
     if newest is None:
         raise NoSnapshotError("no snapshot found: the bronze table is empty")
     return newest
@@ -243,11 +253,13 @@ def transform_latest(
     lake: Lake,
     processed_at: dt.datetime | str | None = None,
     top_n: int = DEFAULT_TOP_N,
+    by_day: bool = False,
 ) -> TransformResult:
     """One scheduled transform run: the newest snapshot, chosen before
     cleaning, is cleaned into silver and summarised into gold together with
-    the rest of its UTC day."""
-    newest = newest_snapshot_micros(bronze)
+    the rest of its UTC day. Pass ``by_day`` when ``bronze`` is the lake's
+    own bronze layer (see ``newest_snapshot_micros``)."""
+    newest = newest_snapshot_micros(bronze, by_day)
     report = refresh_days(spark, bronze, lake, processed_at, top_n, days=[utc_day_of(newest)])
     return TransformResult(newest, report)
 

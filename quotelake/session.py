@@ -15,9 +15,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # min/max/count over a whole Parquet table can then be answered from
-    # file footers (used to find the newest snapshot).
-    "spark.sql.parquet.aggregatePushdown": "true",
     # Partition columns stay strings ('04', not 4).
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",

@@ -162,3 +162,14 @@ def test_latest_written_file_is_the_newest_file(spark, scratch_dir):
     assert abs(os.path.getmtime(chosen) - newest) < 1e-3
     expected = spark.read.parquet(chosen).count()
     assert len(rows) == expected
+
+
+def test_newest_snapshot_by_day_matches_full_scan(spark, scratch_dir):
+    responses = read_source(spark, str(data_root() / "odd"), "market_responses")
+    lake = Lake(scratch_dir)
+    ingest.ingest(spark, responses, lake)
+    bronze = lake.read_bronze(spark)
+    assert transform.newest_snapshot_micros(bronze, by_day=True) == transform.newest_snapshot_micros(bronze)
+    empty = Lake(os.path.join(scratch_dir, "empty")).read_bronze(spark)
+    with pytest.raises(NoSnapshotError):
+        transform.newest_snapshot_micros(empty, by_day=True)
