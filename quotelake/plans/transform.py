@@ -21,7 +21,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions import quotes as Q
@@ -45,7 +45,7 @@ Day = tuple[str, str, str]
 
 @dataclass
 class LayerReport:
-    """Row counts observed while cleaning, and the days written."""
+    """Rows of bronze and silver stored for the days written, and the days."""
 
     bronze_rows: int
     silver_rows: int
@@ -118,23 +118,26 @@ def stats_of(rows: DataFrame) -> DataFrame:
     return Q.with_utc_date_parts(stats.market_stats(rows, by=(SNAPSHOT_KEY,)), SNAPSHOT_KEY)
 
 
-def _observe_counts(rows: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    observed = Observation(name)
-    counted = rows.observe(
-        observed,
-        F.count(F.lit(1)).alias("bronze_rows"),
-        F.count_if(Q.is_kept()).alias("silver_rows"),
-    )
-    return counted, observed
+def write_silver(rows: DataFrame, lake: Lake, processed_at=None) -> None:
+    """Clean ``rows`` into silver, replacing their days."""
+    overwrite_days(silver_of(rows, processed_at), lake.silver)
+
 
+def stored_counts(spark: SparkSession, lake: Lake, days: list[Day], keys: DataFrame | None = None) -> tuple[int, int]:
+    """Bronze and silver row counts of what is stored for ``days`` (and the
+    snapshots in ``keys``): silver rows plus quarantined rows account for
+    every bronze row. Counted from the written layers, so the report stays
+    exact when tasks are retried; counts over pruned partitions read only
+    Parquet footers."""
 
-def write_silver(rows: DataFrame, lake: Lake, processed_at=None) -> tuple[int, int]:
-    """Clean ``rows`` into silver, replacing their days. Returns the bronze
-    and silver row counts, observed during the same write."""
-    counted, observed = _observe_counts(rows, "silver_counts")
-    overwrite_days(silver_of(counted, processed_at), lake.silver)
-    metrics = observed.get
-    return int(metrics["bronze_rows"]), int(metrics["silver_rows"])
+    def count(layer: DataFrame) -> int:
+        rows = in_days(layer, days)
+        if keys is not None:
+            rows = join_small(rows, keys, SNAPSHOT_KEY, "left_semi")
+        return rows.count()
+
+    silver_rows = count(lake.read_silver(spark))
+    return silver_rows + count(lake.read_quarantine(spark)), silver_rows
 
 
 def write_quarantine(rows: DataFrame, lake: Lake) -> None:
@@ -163,13 +166,13 @@ def refresh_days(
         rows = day_rows(bronze, days)
     if not days:
         return LayerReport(0, 0, [])
-    (bronze_rows, silver_rows), _, _ = run_together(
+    run_together(
         lambda: write_silver(rows, lake, processed_at),
         lambda: write_quarantine(rows, lake),
         lambda: overwrite_days(stats_of(rows), lake.gold_market_stats),
     )
     overwrite_days(top_of(in_days(lake.read_silver(spark), days), top_n), lake.gold_top20)
-    return LayerReport(bronze_rows, silver_rows, days)
+    return LayerReport(*stored_counts(spark, lake, days), days)
 
 
 def replace_snapshots(
@@ -213,20 +216,18 @@ def refresh_snapshots(
     days = touched_days(rows)
     if not days:
         return LayerReport(0, 0, [])
-    counted, observed = _observe_counts(rows, "snapshot_counts")
     run_together(
         lambda: replace_snapshots(
-            spark, lake.read_silver, lake.silver, silver_of(counted, processed_at), keys, days
+            spark, lake.read_silver, lake.silver, silver_of(rows, processed_at), keys, days
         ),
         lambda: replace_snapshots(spark, lake.read_quarantine, lake.quarantine, quarantine_of(rows), keys, days),
         lambda: replace_snapshots(
             spark, lake.read_gold_market_stats, lake.gold_market_stats, stats_of(rows), keys, days
         ),
     )
-    metrics = observed.get
     silver = join_small(in_days(lake.read_silver(spark), days), keys, SNAPSHOT_KEY, "left_semi")
     replace_snapshots(spark, lake.read_gold_top20, lake.gold_top20, top_of(silver, top_n), keys, days)
-    return LayerReport(int(metrics["bronze_rows"]), int(metrics["silver_rows"]), days)
+    return LayerReport(*stored_counts(spark, lake, days, keys), days)
 
 
 @dataclass
