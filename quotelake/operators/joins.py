@@ -25,14 +25,17 @@ def join_small(
     on: str | Sequence[str],
     how: str = "inner",
     row_limit: int = BROADCAST_ROW_LIMIT,
+    materialized: bool = False,
 ) -> DataFrame:
     """Join ``big`` with an aggregated ``small`` side, broadcasting it only
     when its checked size is within ``row_limit``.
 
     The small side is checkpointed to the shared folder first, so the
-    aggregation behind it runs once for both the size check and the join."""
-    shared_dir(small.sparkSession)
-    small = small.checkpoint(eager=True)
+    aggregation behind it runs once for both the size check and the join;
+    pass ``materialized`` when it already is a checkpoint."""
+    if not materialized:
+        shared_dir(small.sparkSession)
+        small = small.checkpoint(eager=True)
     n = small.count()
     side = F.broadcast(small) if n <= row_limit else small
     return big.join(side, on, how)

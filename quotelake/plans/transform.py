@@ -133,7 +133,7 @@ def stored_counts(spark: SparkSession, lake: Lake, days: list[Day], keys: DataFr
     def count(layer: DataFrame) -> int:
         rows = in_days(layer, days)
         if keys is not None:
-            rows = join_small(rows, keys, SNAPSHOT_KEY, "left_semi")
+            rows = join_small(rows, keys, SNAPSHOT_KEY, "left_semi", materialized=True)
         return rows.count()
 
     silver_rows = count(lake.read_silver(spark))
@@ -183,8 +183,8 @@ def replace_snapshots(
     keys: DataFrame,
     days: list[Day],
 ) -> None:
-    """Rewrite the ``days`` of a layer so that the snapshots in ``keys`` hold
-    exactly ``new_rows`` while every other snapshot of those days keeps its
+    """Rewrite the ``days`` of a layer so that the snapshots in ``keys`` (a
+    checkpointed key table) hold exactly ``new_rows`` while every other snapshot of those days keeps its
     stored rows.
 
     The combined days are checkpointed to the shared folder before the
@@ -196,7 +196,7 @@ def replace_snapshots(
         overwrite_days(new_rows.select(*stored.columns), path)
         return
     shared_dir(spark)
-    kept = join_small(stored, keys, SNAPSHOT_KEY, "left_anti")
+    kept = join_small(stored, keys, SNAPSHOT_KEY, "left_anti", materialized=True)
     combined = kept.unionByName(new_rows.select(*kept.columns)).checkpoint(eager=True)
     overwrite_days(combined, path)
 
@@ -210,9 +210,9 @@ def refresh_snapshots(
     top_n: int = DEFAULT_TOP_N,
 ) -> LayerReport:
     """Write silver, quarantine and gold for the snapshots listed in ``keys``
-    (one ``ingestion_timestamp`` column) and nothing else: other snapshots on
-    the same days keep their stored rows."""
-    rows = join_small(bronze, keys, SNAPSHOT_KEY, "left_semi")
+    (one ``ingestion_timestamp`` column, already checkpointed) and nothing
+    else: other snapshots on the same days keep their stored rows."""
+    rows = join_small(bronze, keys, SNAPSHOT_KEY, "left_semi", materialized=True)
     days = touched_days(rows)
     if not days:
         return LayerReport(0, 0, [])
@@ -225,7 +225,9 @@ def refresh_snapshots(
             spark, lake.read_gold_market_stats, lake.gold_market_stats, stats_of(rows), keys, days
         ),
     )
-    silver = join_small(in_days(lake.read_silver(spark), days), keys, SNAPSHOT_KEY, "left_semi")
+    silver = join_small(
+        in_days(lake.read_silver(spark), days), keys, SNAPSHOT_KEY, "left_semi", materialized=True
+    )
     replace_snapshots(spark, lake.read_gold_top20, lake.gold_top20, top_of(silver, top_n), keys, days)
     return LayerReport(*stored_counts(spark, lake, days, keys), days)
 
