@@ -1,4 +1,5 @@
-"""Choosing among stored gold top-20 runs, and merging new gold into them.
+"""Choosing among stored gold top-20 runs: the newest version, the newest
+run of each day, and the newest run of each summarised snapshot.
 
 A run is one write of the top-20 table; several runs can pile up on one day or
 summarise the same snapshot. The newest run is the one with the greatest
@@ -92,19 +93,3 @@ def one_run_per_snapshot(runs: DataFrame) -> DataFrame:
         F.max(F.struct("run_at", "run_id"))["run_id"].alias("run_id")
     )
     return join_small(runs, chosen, ["snapshot_at", "run_id"], "left_semi")
-
-
-def merge_top20(archive_runs: DataFrame, new_top: DataFrame) -> DataFrame:
-    """Upsert per-snapshot top-20 rows into the archive, keyed by snapshot.
-
-    ``new_top`` has ``snapshot_at`` plus the gold value columns. A snapshot it
-    holds takes exactly its new rows; every other archived snapshot keeps the
-    rows of its newest run. ``from_bronze`` tells the sides apart.
-    """
-    archive = one_run_per_snapshot(archive_runs)
-    new_keys = new_top.select("snapshot_at").distinct()
-    kept_archive = join_small(archive, new_keys, "snapshot_at", "left_anti").select(
-        "snapshot_at", *GOLD_VALUE_COLUMNS, F.lit(False).alias("from_bronze")
-    )
-    fresh = new_top.select("snapshot_at", *GOLD_VALUE_COLUMNS, F.lit(True).alias("from_bronze"))
-    return fresh.unionByName(kept_archive)

@@ -72,11 +72,6 @@ def latest_snapshot(bronze: DataFrame, key: str = SNAPSHOT_KEY) -> DataFrame:
     return bronze.where(F.col(key) == ts_literal(newest))
 
 
-def snapshot_keys(bronze: DataFrame, key: str = SNAPSHOT_KEY) -> DataFrame:
-    """The distinct snapshot timestamps."""
-    return bronze.select(key).distinct()
-
-
 def between_days(df: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Rows whose ``year``/``month``/``day`` strings spell a date in
     [first_day, last_day].

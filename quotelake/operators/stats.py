@@ -43,14 +43,3 @@ def market_stats(bronze: DataFrame, by: Sequence[str] = (SNAPSHOT_KEY,)) -> Data
     """One row per group of bronze rows with the five statistics of its
     cleaned rows. With ``by=()`` a single row for the whole input."""
     return bronze.groupBy(*by).agg(*stats_aggregates())
-
-
-def market_stats_of_silver(silver: DataFrame, by: Sequence[str] = (SNAPSHOT_KEY,)) -> DataFrame:
-    """The same statistics from already-cleaned silver rows (long caps)."""
-    return silver.groupBy(*by).agg(
-        F.count("id").alias("total_coins"),
-        F.try_sum("market_cap").alias("total_market_cap"),
-        F.avg("price_change_percentage_24h").alias("avg_24h_change"),
-        F.max("current_price").alias("highest_price"),
-        F.min("current_price").alias("lowest_price"),
-    )
