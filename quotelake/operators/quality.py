@@ -1,8 +1,9 @@
 """Data-quality reports over bronze quotes and landed responses.
 
 Each report is a grouped aggregation; where a report needs "distinct rows",
-rows are first grouped on all their columns (map-side combined), and only the
-small per-row-group counts move on to the per-snapshot aggregation.
+rows are first grouped on a digest of all their columns (map-side combined),
+and only the small per-row-group counts move on to the per-snapshot
+aggregation.
 """
 
 from __future__ import annotations
@@ -43,16 +44,32 @@ def validation_report(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _row_groups(df: DataFrame) -> DataFrame:
-    """Distinct rows with their multiplicity. Spark's grouping treats nulls as
-    equal and NaN as equal to NaN."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row's JSON form: equal rows (nulls equal, NaN equal to
+    NaN, -0.0 equal to 0.0) get equal digests, and different rows collide
+    with negligible probability. Grouping on (snapshot, digest) shuffles a
+    few dozen bytes per row instead of the whole row."""
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if field.dataType.typeName() in ("double", "float"):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        cols.append(c.alias(field.name))
+    return F.sha2(F.to_json(F.struct(*cols)), 256)
+
+
+def _row_groups(df: DataFrame, keep: list[str], extra: list[Column] = ()) -> DataFrame:
+    """Distinct rows with their multiplicity, as (keep columns, digest,
+    copies, extra aggregates)."""
+    return df.groupBy(*keep, row_digest(df).alias("_digest")).agg(
+        F.count(F.lit(1)).alias("_copies"), *extra
+    )
 
 
 def replayed_snapshots(bronze: DataFrame) -> DataFrame:
     """Snapshots holding at least one row stored two or more times."""
     return (
-        _row_groups(bronze)
+        _row_groups(bronze, [SNAPSHOT_KEY])
         .groupBy(SNAPSHOT_KEY)
         .agg(
             F.sum("_copies").alias("rows"),
@@ -72,14 +89,19 @@ def replayed_snapshots(bronze: DataFrame) -> DataFrame:
 def duplicate_coins(bronze: DataFrame) -> DataFrame:
     """Coins present in one snapshot with two or more differing rows."""
     cap = F.col("market_cap")
+    number = F.when(~F.isnan(cap), cap)
     return (
-        _row_groups(bronze.where(F.col("id").isNotNull()))
+        _row_groups(
+            bronze.where(F.col("id").isNotNull()),
+            [SNAPSHOT_KEY, "id"],
+            [F.min(number).alias("_min"), F.max(number).alias("_max")],
+        )
         .groupBy(SNAPSHOT_KEY, "id")
         .agg(
             F.count(F.lit(1)).alias("versions"),
             F.sum("_copies").alias("rows"),
-            F.min(F.when(~F.isnan(cap), cap)).alias("min_market_cap"),
-            F.max(F.when(~F.isnan(cap), cap)).alias("max_market_cap"),
+            F.min("_min").alias("min_market_cap"),
+            F.max("_max").alias("max_market_cap"),
         )
         .where(F.col("versions") >= 2)
     )

@@ -216,3 +216,16 @@ def test_preview_is_first_rows_in_order(spark):
 
     top = top_of(logged_sample(spark))
     assert [r["rank"] for r in preview(top, ["rank"], 3).collect()] == [1, 2, 3]
+
+
+def test_row_digest_equality(spark):
+    from quotelake.operators.quality import row_digest
+
+    df = spark.createDataFrame(
+        [("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), ("a", None, float("nan")), ("a", None, float("nan"))],
+        "x string, y string, z double",
+    )
+    d = [r[0] for r in df.select(row_digest(df)).collect()]
+    assert d[0] != d[1]
+    assert d[0] == d[2]
+    assert d[3] == d[4] != d[0]
