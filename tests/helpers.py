@@ -66,25 +66,37 @@ def _norm_value(v, digits: int):
     return v
 
 
-def normalized_rows(frame: pd.DataFrame, columns: list[str], digits: int = 9) -> list[tuple]:
-    out = []
-    for rec in frame[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm_value(v, digits) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+def normalized_rows(frame: pd.DataFrame, columns: list[str], digits: int = 6) -> list[tuple]:
+    """Rows as tuples of plain values, sorted on values rounded to ``digits``
+    significant digits (so float noise does not change the order)."""
+    rows = [tuple(_norm_value(v, 17) for v in rec) for rec in frame[columns].itertuples(index=False, name=None)]
 
+    def key(row):
+        return tuple((x is None, str(_norm_value(x, digits) if isinstance(x, float) else x)) for x in row)
 
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, digits: int = 9, ignore: tuple = ()):
+    return sorted(rows, key=key)
+
+
+def _same(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9, ignore: tuple = ()):
     """Multiset equality of rows over the expected columns; doubles compared
-    to ``digits`` significant digits."""
+    with relative tolerance ``rel`` (sums and means depend on summation
+    order)."""
     columns = [c for c in expected.columns if c not in ignore]
     missing = [c for c in columns if c not in actual.columns]
     assert not missing, f"missing columns {missing}"
-    a = normalized_rows(actual, columns, digits)
-    e = normalized_rows(expected, columns, digits)
-    if a != e:
-        only_a = [r for r in a if r not in e][:5]
-        only_e = [r for r in e if r not in a][:5]
+    a = normalized_rows(actual, columns)
+    e = normalized_rows(expected, columns)
+    differ = [(x, y) for x, y in zip(a, e) if not all(_same(p, q, rel) for p, q in zip(x, y))]
+    if len(a) != len(e) or differ:
         raise AssertionError(
             f"rows differ: {len(a)} actual vs {len(e)} expected\n"
-            f"only in actual: {only_a}\nonly in expected: {only_e}"
+            f"first differing pairs (actual, expected): {differ[:5]}"
         )
