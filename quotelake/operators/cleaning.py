@@ -3,7 +3,8 @@
 Cleaning keeps a row when price and market cap are present and not NaN and the
 price is above zero. Kept rows get typed columns: long market cap and volume,
 an upper-cased symbol, a parsed ``last_updated`` and the processing time.
-Nothing here shuffles: it is one filter and one projection over the scan.
+Cleaning itself does not shuffle: it is one filter and one projection over
+the scan; only the per-snapshot and per-day counts aggregate.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import quotes as Q
@@ -102,3 +103,20 @@ def layer_row_counts(bronze: DataFrame, by: Sequence[str] = (SNAPSHOT_KEY,)) ->
         F.count_if(incomplete).alias("dropped_incomplete"),
         F.count_if(~incomplete & ~kept).alias("dropped_price"),
     )
+
+
+def quarantine_summary(bronze: DataFrame) -> DataFrame:
+    """Per stored day and drop rule, the rows cleaning removes, the snapshots
+    they come from, and their share of the day's rows, to trend cleaning
+    losses. One pass: the day totals come from the same aggregation."""
+    reason = Q.drop_reason()
+    per_reason = bronze.groupBy("year", "month", "day", reason.alias("reason")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(SNAPSHOT_KEY).alias("snapshots"),
+    )
+    day_total = F.sum("rows").over(Window.partitionBy("year", "month", "day"))
+    return (
+        per_reason.withColumn("share", F.col("rows") / day_total)
+        .where(F.col("reason").isNotNull())
+        .select("year", "month", "day", "reason", "rows", "snapshots", "share")
+    )

@@ -147,3 +147,9 @@ def approx_distinct_coins_per_day(spark: SparkSession, folder: str) -> DataFrame
 def approx_change_quantiles_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored day: approximate 10th/50th/90th percentiles of the 24 h change."""
     return daily.approx_change_quantiles(_bronze(spark, folder))
+
+
+def quarantine_summary_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored day and drop rule: rows removed by cleaning, snapshots
+    affected and share of the day's rows."""
+    return cleaning.quarantine_summary(_bronze(spark, folder))
