@@ -62,3 +62,30 @@ def preview(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows in a stated order (a run report's sample rows);
     Spark plans it as a top-k without a full sort."""
     return df.orderBy(*order).limit(n)
+
+
+def rank_changes(ranked: DataFrame, sequence: DataFrame) -> DataFrame:
+    """Each coin's best top-N rank per snapshot next to its rank in the
+    previous snapshot that has ranked rows.
+
+    ``ranked`` holds (ingestion_timestamp, id, rank) rows; ``sequence`` maps
+    each such snapshot to its 0-based position in time (``seq``). The
+    previous rank comes from an equi-join on (id, seq - 1), so no group holds
+    all appearances of a coin, however often it is ranked."""
+    best = (
+        ranked.where(F.col("id").isNotNull())
+        .groupBy(SNAPSHOT_KEY, "id")
+        .agg(F.min("rank").alias("rank"))
+        .join(sequence, SNAPSHOT_KEY)
+    )
+    previous = best.select(
+        "id", (F.col("seq") + 1).alias("seq"), F.col("rank").alias("previous_rank")
+    )
+    return best.join(previous, ["id", "seq"], "left").select(
+        SNAPSHOT_KEY,
+        "id",
+        F.col("rank").cast("int").alias("rank"),
+        F.col("previous_rank").cast("int").alias("previous_rank"),
+        (F.col("previous_rank") - F.col("rank")).cast("int").alias("rank_change"),
+        F.col("previous_rank").isNull().alias("entered"),
+    )

@@ -153,3 +153,13 @@ def quarantine_summary_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored day and drop rule: rows removed by cleaning, snapshots
     affected and share of the day's rows."""
     return cleaning.quarantine_summary(_bronze(spark, folder))
+
+
+def coin_rank_changes(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """Per snapshot and coin in its top ``n``: the coin's best rank, its rank
+    in the previous snapshot with ranked rows (null when it was not in that
+    top ``n``), the move (positive = climbed) and whether it just entered."""
+    silver = cleaning.to_silver(_bronze(spark, folder), PROCESSED_AT, with_date_parts=False)
+    ranked = ranking.rank_by_market_cap(silver, n=n)
+    sequence = quality.dense_rank(ranked, SNAPSHOT_KEY, "seq")
+    return ranking.rank_changes(ranked, sequence)
