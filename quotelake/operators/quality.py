@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import json_fields as J
 from quotelake.functions import quotes as Q
+from quotelake.operators.partitioning import spread
 from quotelake.session import shared_dir
 from quotelake.sources import responses as R
 from quotelake.sources.schemas import DATE_PARTITIONS, SNAPSHOT_KEY
@@ -61,6 +62,7 @@ def row_digest(df: DataFrame) -> Column:
 def _row_groups(df: DataFrame, keep: list[str], extra: list[Column] = ()) -> DataFrame:
     """Distinct rows with their multiplicity, as (keep columns, digest,
     copies, extra aggregates)."""
+    df = spread(df)
     return df.groupBy(*keep, row_digest(df).alias("_digest")).agg(
         F.count(F.lit(1)).alias("_copies"), *extra
     )
@@ -165,7 +167,7 @@ def response_field_gaps(accepted_responses: DataFrame) -> DataFrame:
     Counted with array filters on each response's parsed body: no explode and
     no shuffle."""
     arr = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
-    parsed = R.spread(accepted_responses).select(
+    parsed = spread(accepted_responses).select(
         "response_id", "fetched_at", R.array_length("body").cast("int").alias("elements"), arr.alias("_arr")
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import json_fields as J
 from quotelake.functions.quotes import utc_date_parts
+from quotelake.operators.partitioning import spread
 from quotelake.sources.schemas import BRONZE_FIELDS, NUMBER_FIELDS, TEXT_FIELDS
 
 _BLANK = r"^\s*$"
@@ -84,18 +85,6 @@ def first_deliveries(accepted_responses: DataFrame) -> DataFrame:
     return accepted_responses.join(keys, "response_id", "left_semi")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy parsing when the scan gave
-    fewer partitions than cores (a large body file stored as one row group is
-    read by one task). Scans of many files are left as they are."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def elements(accepted_responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per array element with its 0-based ``position`` and the element
     as a VARIANT ``element``. An empty array gives no rows."""
