@@ -72,3 +72,21 @@ def is_usable_number(value: ColumnOrName) -> Column:
     """True when ``number_value`` would give a value."""
     value = to_col(value)
     return is_json_number(value) | is_numeric_text(value)
+
+
+def text_of(value: ColumnOrName, kind_name: ColumnOrName) -> Column:
+    """``text_value`` given the value's precomputed ``kind``."""
+    value, kind_name = to_col(value), to_col(kind_name)
+    return F.when(kind_name == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
+
+
+def number_of(value: ColumnOrName, kind_name: ColumnOrName) -> Column:
+    """``number_value`` given the value's precomputed ``kind``."""
+    value, kind_name = to_col(value), to_col(kind_name)
+    text = F.try_variant_get(value, "$", "string")
+    numeric = kind_name.isin(*_NUMERIC_KINDS) | kind_name.startswith("DECIMAL")
+    return (
+        F.when(numeric, F.try_variant_get(value, "$", "double"))
+        .when((kind_name == F.lit("STRING")) & text.rlike(NUMERIC_TEXT), text.try_cast("double"))
+        .otherwise(F.lit(None).cast("double"))
+    )

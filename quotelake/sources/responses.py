@@ -95,27 +95,29 @@ def elements(accepted_responses: DataFrame, keep: list[str] | None = None) -> Da
     ).withColumn("position", F.col("position").cast("int"))
 
 
-def coin_columns(element: str = "element") -> list[Column]:
-    """The eleven bronze fields read from a coin object by exact key name."""
-    e = F.col(element)
-    cols = []
-    for name in BRONZE_FIELDS:
-        raw = J.field(e, name)
-        if name in TEXT_FIELDS:
-            cols.append(J.text_value(raw).alias(name))
-        else:
-            cols.append(J.number_value(raw).alias(name))
-    return cols
+def coin_fields(element_rows: DataFrame, keep: list[str], element: str = "element") -> DataFrame:
+    """``keep`` columns plus the eleven bronze fields read from each coin
+    object by exact key name.
+
+    Staged in three projections (raw values, their JSON types, typed values)
+    so each value is looked up and typed once."""
+    raw = element_rows.select(*keep, *[J.field(F.col(element), f).alias(f) for f in BRONZE_FIELDS])
+    kinds = raw.select(
+        *keep, *BRONZE_FIELDS, *[J.kind(F.col(f)).alias(f"_kind_{f}") for f in BRONZE_FIELDS]
+    )
+    typed = [
+        (J.text_of(f, f"_kind_{f}") if f in TEXT_FIELDS else J.number_of(f, f"_kind_{f}")).alias(f)
+        for f in BRONZE_FIELDS
+    ]
+    return kinds.select(*keep, *typed)
 
 
 def parse_payloads(accepted_responses: DataFrame) -> DataFrame:
     """One row per coin object of every accepted response (re-deliveries
     included), keyed by ``response_id`` and ``position``."""
     wanted = ["id", "symbol", "name", *PAYLOAD_NUMBER_FIELDS, "last_updated", "image"]
-    cols = dict(zip(BRONZE_FIELDS, coin_columns()))
-    return elements(accepted_responses).select(
-        "response_id", "position", *[cols[name] for name in wanted]
-    )
+    keys = ["response_id", "position"]
+    return coin_fields(elements(accepted_responses), keys).select(*keys, *wanted)
 
 
 # Number fields reported per payload element (the 7-day change is kept in
@@ -129,7 +131,7 @@ def to_bronze(accepted_responses: DataFrame, dedupe: bool = True) -> DataFrame:
     fields, ``ingestion_timestamp`` = ``fetched_at`` and the UTC
     ``year``/``month``/``day`` strings."""
     chosen = first_deliveries(accepted_responses) if dedupe else accepted_responses
-    rows = elements(chosen, keep=["fetched_at"]).select(
-        *coin_columns(), F.col("fetched_at").alias("ingestion_timestamp")
+    rows = coin_fields(elements(chosen, keep=["fetched_at"]), ["fetched_at"]).select(
+        *BRONZE_FIELDS, F.col("fetched_at").alias("ingestion_timestamp")
     )
     return rows.withColumns(utc_date_parts("ingestion_timestamp"))

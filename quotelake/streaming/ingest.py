@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.functions.quotes import utc_date_parts
 from quotelake.sources import responses as R
-from quotelake.sources.schemas import DATE_PARTITIONS
+from quotelake.sources.schemas import BRONZE_FIELDS, DATE_PARTITIONS
 from quotelake.sources.tables import Lake
 
 
@@ -25,8 +25,8 @@ def bronze_rows(responses: DataFrame) -> DataFrame:
     stream or a batch DataFrame)."""
     accepted = R.accepted(responses).withColumn("_body_sha", F.sha2(F.col("body"), 256))
     first = accepted.dropDuplicates(["fetched_at", "_body_sha"])
-    rows = R.elements(first, keep=["fetched_at"]).select(
-        *R.coin_columns(), F.col("fetched_at").alias("ingestion_timestamp")
+    rows = R.coin_fields(R.elements(first, keep=["fetched_at"]), ["fetched_at"]).select(
+        *BRONZE_FIELDS, F.col("fetched_at").alias("ingestion_timestamp")
     )
     return rows.withColumns(utc_date_parts("ingestion_timestamp"))
 
