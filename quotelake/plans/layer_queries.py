@@ -7,23 +7,19 @@ returns the stored rows read back.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quotelake.functions import quotes as Q
-from quotelake.operators import gold_versions, runs, stats
-from quotelake.operators.joins import join_small
+from quotelake.operators import runs, stats
 from quotelake.operators.snapshots import newest_micros, ts_literal, utc_day_of
+from quotelake.plans import files, gold_history
 from quotelake.plans import ingest as ingest_job
+from quotelake.plans import resume as resume_job
 from quotelake.plans import transform as T
 from quotelake.plans.quote_queries import PROCESSED_AT, top20_per_snapshot
 from quotelake.session import configure, new_run_dir
 from quotelake.sources import responses as R
-from quotelake.sources.schemas import DATE_PARTITIONS, MERGED_GOLD, SNAPSHOT_KEY
-from quotelake.sources.tables import Lake, overwrite_days, read_layer, read_source
+from quotelake.sources.schemas import DATE_PARTITIONS, SNAPSHOT_KEY
+from quotelake.sources.tables import Lake, overwrite_days, read_source
 
 GOLD_TOP_COLUMNS = [
     "ingestion_timestamp",
@@ -126,49 +122,7 @@ def resume_unfinished_snapshots(spark: SparkSession, folder: str, processed_at:
     """Process every snapshot with no successful transform run, record a run
     per processed snapshot, and return their market statistics."""
     bronze, lake = _setup(spark, folder, "resume")
-    return resume(spark, bronze, read_source(spark, folder, "transform_runs"), lake, processed_at)
-
-
-def resume(
-    spark: SparkSession,
-    bronze: DataFrame,
-    run_log: DataFrame,
-    lake: Lake,
-    processed_at: str | dt.datetime | None = PROCESSED_AT,
-) -> DataFrame:
-    """The resume job: snapshots lacking a succeeded run in ``run_log`` or in
-    the lake's own run log get silver and gold (finished snapshots are left
-    untouched) and a 'succeeded' run record. Returns the stored statistics
-    of the processed snapshots; a second run returns no rows."""
-    started = dt.datetime.now(dt.timezone.utc)
-    history = run_log.select("snapshot_at", "status").unionByName(
-        lake.read_run_log(spark).select("snapshot_at", "status")
-    )
-    done = runs.succeeded_snapshots(history).withColumnRenamed("snapshot_at", SNAPSHOT_KEY)
-    keys = (
-        bronze.select(SNAPSHOT_KEY).distinct().join(done, SNAPSHOT_KEY, "left_anti")
-    ).checkpoint(eager=True)
-    if keys.isEmpty():
-        return spark.createDataFrame([], lake.read_gold_market_stats(spark).select(*STATS_COLUMNS).schema)
-    T.refresh_snapshots(spark, bronze, keys, lake, processed_at)
-    per_snapshot = join_small(bronze, keys, SNAPSHOT_KEY, "left_semi").groupBy(SNAPSHOT_KEY).agg(
-        F.count(F.lit(1)).alias("bronze_rows"), F.count_if(Q.is_kept()).alias("silver_rows")
-    )
-    finished = dt.datetime.now(dt.timezone.utc)
-    run_id = uuid.uuid4().hex
-    log_rows = per_snapshot.select(
-        F.concat_ws("-", F.lit(run_id), F.unix_micros(SNAPSHOT_KEY).cast("string")).alias("run_id"),
-        F.col(SNAPSHOT_KEY).alias("snapshot_at"),
-        F.lit(started).alias("started_at"),
-        F.lit(finished).alias("finished_at"),
-        F.lit(runs.SUCCEEDED).alias("status"),
-        F.lit(None).cast("string").alias("error"),
-        "bronze_rows",
-        "silver_rows",
-    )
-    log_rows.write.mode("append").parquet(lake.run_log)
-    stored = lake.read_gold_market_stats(spark)
-    return join_small(stored, keys, SNAPSHOT_KEY, "left_semi").select(*STATS_COLUMNS)
+    return resume_job.resume(spark, bronze, read_source(spark, folder, "transform_runs"), lake, processed_at)
 
 
 def transform_run_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,49 +139,10 @@ def merge_gold_history(spark: SparkSession, folder: str) -> DataFrame:
     bronze = read_source(spark, folder, "coin_quotes")
     archive = read_source(spark, folder, "gold_top20_runs")
     lake = Lake(new_run_dir(spark, "merge"))
-    seed_gold_history(spark, archive, lake)
+    gold_history.seed_gold_history(spark, archive, lake)
     new_top = top20_per_snapshot(bronze).withColumnRenamed(SNAPSHOT_KEY, "snapshot_at")
-    merge_into_history(spark, new_top, lake)
-    return read_gold_history(spark, lake).drop(*DATE_PARTITIONS)
-
-
-def _history_days(df: DataFrame) -> DataFrame:
-    return Q.with_utc_date_parts(df, "snapshot_at")
-
-
-def read_gold_history(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The stored merged gold table."""
-    return read_layer(spark, lake.gold_history, MERGED_GOLD)
-
-
-def seed_gold_history(spark: SparkSession, archive: DataFrame, lake: Lake) -> None:
-    """Start the merged gold table from the archive: the newest run of each
-    snapshot, partitioned by the UTC date of the snapshot."""
-    rows = gold_versions.one_run_per_snapshot(archive).select(
-        "snapshot_at", *gold_versions.GOLD_VALUE_COLUMNS, F.lit(False).alias("from_bronze")
-    )
-    overwrite_days(_history_days(rows), lake.gold_history)
-
-
-def merge_into_history(spark: SparkSession, new_top: DataFrame, lake: Lake) -> None:
-    """Merge new per-snapshot top-20 rows into the stored gold history.
-
-    Only the days holding a new snapshot are rewritten; each of them keeps
-    the stored rows of snapshots that are not new, byte for byte."""
-    new_rows = _history_days(
-        new_top.select("snapshot_at", *gold_versions.GOLD_VALUE_COLUMNS, F.lit(True).alias("from_bronze"))
-    )
-    keys = new_top.select("snapshot_at").distinct().checkpoint(eager=True)
-    days = T.touched_days(keys.withColumnRenamed("snapshot_at", SNAPSHOT_KEY))
-    if not days:
-        return
-    stored = T.in_days(read_gold_history(spark, lake), days)
-    if stored.isEmpty():
-        overwrite_days(new_rows.select(*stored.columns), lake.gold_history)
-        return
-    kept = join_small(stored, keys, "snapshot_at", "left_anti")
-    combined = kept.unionByName(new_rows.select(*kept.columns)).checkpoint(eager=True)
-    overwrite_days(combined, lake.gold_history)
+    gold_history.merge_into_history(spark, new_top, lake)
+    return gold_history.read_gold_history(spark, lake).drop(*DATE_PARTITIONS)
 
 
 def latest_bronze_by_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,22 +153,4 @@ def latest_bronze_by_landing(spark: SparkSession, folder: str) -> DataFrame:
     responses = read_source(spark, folder, "market_responses")
     lake = Lake(new_run_dir(spark, "landing"))
     ingest_job.ingest(spark, responses, lake)
-    return latest_written_file(lake.read_bronze(spark))
-
-
-def latest_written_file(layer: DataFrame) -> DataFrame:
-    """Rows of the most recently written file of a file-based table, with
-    the file's path and modification time (Spark's ``_metadata`` column)."""
-    meta = layer.select(
-        F.col("_metadata.file_modification_time").alias("file_modification_time"),
-        F.col("_metadata.file_path").alias("file_path"),
-    )
-    newest = meta.agg(F.max(F.struct("file_modification_time", "file_path")).alias("n")).first()["n"]
-    if newest is None:
-        return layer.where(F.lit(False)).select(*layer.columns, F.lit(None).cast("string").alias("file_path"))
-    return layer.where(F.col("_metadata.file_path") == F.lit(newest["file_path"])).select(
-        *layer.columns,
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("file_modification_time"),
-    )
-
+    return files.latest_written_file(lake.read_bronze(spark))

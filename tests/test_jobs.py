@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import gold_versions
 from quotelake.operators.snapshots import NoSnapshotError
-from quotelake.plans import dashboard, ingest, layer_queries, transform
+from quotelake.plans import dashboard, files, gold_history, ingest, resume, transform
+from quotelake.plans.quote_queries import top20_per_snapshot
 from quotelake.session import configure
 from quotelake.sources import schemas
 from quotelake.sources.tables import Lake, read_source
@@ -75,9 +76,9 @@ def test_resume_twice_gives_no_rows(spark, scratch_dir):
     bronze = read_source(spark, folder, "coin_quotes")
     runs = read_source(spark, folder, "transform_runs")
     lake = Lake(scratch_dir)
-    first = layer_queries.resume(spark, bronze, runs, lake)
+    first = resume.resume(spark, bronze, runs, lake)
     assert first.count() > 0
-    assert layer_queries.resume(spark, bronze, runs, lake).count() == 0
+    assert resume.resume(spark, bronze, runs, lake).count() == 0
     logged = lake.read_run_log(spark)
     assert logged.where(F.col("status") != "succeeded").count() == 0
 
@@ -93,7 +94,7 @@ def test_resume_leaves_finished_snapshots_untouched(spark, scratch_dir):
     runs = spark.createDataFrame(
         [(1, t1, t1, t1, "succeeded", None), (2, t2, t2, None, "running", None)], schemas.TRANSFORM_RUNS
     )
-    out = layer_queries.resume(spark, bronze, runs, lake, processed_at="2026-03-31T00:00:00Z")
+    out = resume.resume(spark, bronze, runs, lake, processed_at="2026-03-31T00:00:00Z")
     assert [r["total_coins"] for r in out.collect()] == [6]
     stamps = {
         (r["ingestion_timestamp"].hour, r["silver_processed_at"].day)
@@ -120,12 +121,12 @@ def test_merge_twice_changes_nothing(spark, scratch_dir):
     bronze = read_source(spark, folder, "coin_quotes")
     archive = read_source(spark, folder, "gold_top20_runs")
     lake = Lake(scratch_dir)
-    layer_queries.seed_gold_history(spark, archive, lake)
-    new_top = layer_queries.top20_per_snapshot(bronze).withColumnRenamed("ingestion_timestamp", "snapshot_at")
-    layer_queries.merge_into_history(spark, new_top, lake)
-    once = spark_frame(layer_queries.read_gold_history(spark, lake))
-    layer_queries.merge_into_history(spark, new_top, lake)
-    twice = spark_frame(layer_queries.read_gold_history(spark, lake))
+    gold_history.seed_gold_history(spark, archive, lake)
+    new_top = top20_per_snapshot(bronze).withColumnRenamed("ingestion_timestamp", "snapshot_at")
+    gold_history.merge_into_history(spark, new_top, lake)
+    once = spark_frame(gold_history.read_gold_history(spark, lake))
+    gold_history.merge_into_history(spark, new_top, lake)
+    twice = spark_frame(gold_history.read_gold_history(spark, lake))
     assert_same_rows(twice, once)
 
 
@@ -147,17 +148,17 @@ def test_latest_written_file_is_the_newest_file(spark, scratch_dir):
     responses = read_source(spark, str(data_root() / "sf0.001"), "market_responses")
     lake = Lake(scratch_dir)
     ingest.ingest(spark, responses, lake)
-    rows = layer_queries.latest_written_file(lake.read_bronze(spark)).collect()
+    rows = files.latest_written_file(lake.read_bronze(spark)).collect()
     assert rows
     paths = {r["file_path"] for r in rows}
     assert len(paths) == 1
-    files = [
+    written = [
         os.path.join(d, f)
         for d, _, names in os.walk(lake.bronze)
         for f in names
         if f.endswith(".parquet")
     ]
-    newest = max(os.path.getmtime(f) for f in files)
+    newest = max(os.path.getmtime(f) for f in written)
     chosen = paths.pop().replace("file:", "")
     assert abs(os.path.getmtime(chosen) - newest) < 1e-3
     expected = spark.read.parquet(chosen).count()
