@@ -49,6 +49,6 @@ def merge_into_history(spark: SparkSession, new_top: DataFrame, lake: Lake) -> N
     if stored.isEmpty():
         overwrite_days(new_rows.select(*stored.columns), lake.gold_history)
         return
-    kept = join_small(stored, keys, "snapshot_at", "left_anti")
+    kept = join_small(stored, keys, "snapshot_at", "left_anti", materialized=True)
     combined = kept.unionByName(new_rows.select(*kept.columns)).checkpoint(eager=True)
     overwrite_days(combined, lake.gold_history)
