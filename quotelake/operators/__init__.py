@@ -6,6 +6,7 @@ from quotelake.operators import (
     gold_versions,
     headline,
     joins,
+    partitioning,
     quality,
     ranking,
     runs,
@@ -19,6 +20,7 @@ __all__ = [
     "gold_versions",
     "headline",
     "joins",
+    "partitioning",
     "quality",
     "ranking",
     "runs",
