@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 
 import pytest
@@ -18,6 +20,14 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def formatted_plan(df) -> str:
+    """The text ``explain("formatted")`` prints, untruncated."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
+
+
 @pytest.fixture(autouse=True)
 def _utc(spark):
     configure(spark)
@@ -92,3 +102,19 @@ def test_change_quantiles_within_one_percent_of_rank(spark, folder):
             ranks = [i + 1 for i, x in enumerate(v) if x == row[col]]
             assert ranks, f"{col} is not a value of the day"
             assert min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_date_range_prunes_day_folders(spark, scratch_dir):
+    import datetime as dt
+
+    from quotelake.operators.snapshots import between_days
+    from quotelake.plans.transform import write_silver
+    from quotelake.sources.tables import Lake
+
+    lake = Lake(scratch_dir)
+    write_silver(read_source(spark, str(data_root() / "sf0.001"), "coin_quotes"), lake, "2025-07-01T00:00:00Z")
+    chosen = between_days(lake.read_silver(spark), dt.date(2025, 5, 1), dt.date(2025, 5, 3))
+    lines = [l for l in formatted_plan(chosen).splitlines() if l.startswith("PartitionFilters: [")]
+    assert lines and "try_to_date" in lines[0] and "2025-05-01" in lines[0]
+    days = {(r["year"], r["month"], r["day"]) for r in chosen.select("year", "month", "day").distinct().collect()}
+    assert days and days <= {("2025", "05", "01"), ("2025", "05", "02"), ("2025", "05", "03")}
