@@ -90,3 +90,16 @@ def number_of(value: ColumnOrName, kind_name: ColumnOrName) -> Column:
         .when((kind_name == F.lit("STRING")) & text.rlike(NUMERIC_TEXT), text.try_cast("double"))
         .otherwise(F.lit(None).cast("double"))
     )
+
+
+def usable_of(kind_name: ColumnOrName, text: ColumnOrName) -> Column:
+    """``is_usable_number`` given the value's ``kind`` and string form."""
+    kind_name, text = to_col(kind_name), to_col(text)
+    numeric = kind_name.isin(*_NUMERIC_KINDS) | kind_name.startswith("DECIMAL")
+    return F.coalesce(numeric | ((kind_name == F.lit("STRING")) & text.rlike(NUMERIC_TEXT)), F.lit(False))
+
+
+def numeric_text_of(kind_name: ColumnOrName, text: ColumnOrName) -> Column:
+    """``is_numeric_text`` given the value's ``kind`` and string form."""
+    kind_name, text = to_col(kind_name), to_col(text)
+    return F.coalesce((kind_name == F.lit("STRING")) & text.rlike(NUMERIC_TEXT), F.lit(False))

@@ -164,21 +164,40 @@ def response_field_gaps(accepted_responses: DataFrame) -> DataFrame:
     """Per accepted response, how many coin objects lack a usable value for
     each number field, and how many carry market cap as numeric text.
 
-    Counted with array filters on each response's parsed body: no explode and
-    no shuffle."""
+    Each element's fields are typed once (JSON type and string form) with an
+    array transform, then counted with array filters: no explode and no
+    shuffle."""
+    fields = list(_NUMBER_GAP_FIELDS.values())
     arr = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
+
+    def typed(e: Column) -> Column:
+        return F.struct(
+            *[
+                F.struct(
+                    J.kind(J.field(e, f)).alias("k"),
+                    F.try_variant_get(J.field(e, f), "$", "string").alias("t"),
+                ).alias(f)
+                for f in fields
+            ]
+        )
+
     parsed = spread(accepted_responses).select(
-        "response_id", "fetched_at", R.array_length("body").cast("int").alias("elements"), arr.alias("_arr")
+        "response_id",
+        "fetched_at",
+        R.array_length("body").cast("int").alias("elements"),
+        F.transform(arr, typed).alias("_typed"),
     )
 
     def count_where(pred) -> Column:
-        return F.coalesce(F.size(F.filter(F.col("_arr"), pred)), F.lit(0)).cast("long")
+        return F.coalesce(F.size(F.filter(F.col("_typed"), pred)), F.lit(0)).cast("long")
 
     def lacks(field: str):
-        return lambda e: ~J.is_usable_number(J.field(e, field))
+        return lambda x: ~J.usable_of(x[field]["k"], x[field]["t"])
 
     cols = {out: count_where(lacks(field)) for out, field in _NUMBER_GAP_FIELDS.items()}
-    cols["text_numbers"] = count_where(lambda e: J.is_numeric_text(J.field(e, "market_cap")))
+    cols["text_numbers"] = count_where(
+        lambda x: J.numeric_text_of(x["market_cap"]["k"], x["market_cap"]["t"])
+    )
     return parsed.select("response_id", "fetched_at", "elements", *[c.alias(n) for n, c in cols.items()])
 
 
