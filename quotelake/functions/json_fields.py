@@ -1,7 +1,8 @@
 """Typed field extraction from parsed JSON (Spark VARIANT values).
 
-Response bodies are parsed once with ``try_parse_json``; these helpers then
-read one key of a coin object with the pipeline's typing rules:
+Response bodies are parsed once with ``try_parse_json``; a key of a coin
+object is then looked up once (``field``), its JSON type name taken once
+(``kind``), and typed with the pipeline's rules:
 
 - text fields take the JSON string value only (unescaped, untouched);
   numbers, booleans, objects and JSON null give null;
@@ -19,7 +20,7 @@ from quotelake.functions._col import ColumnOrName, to_col
 # A decimal or exponent-form number written as text: "12", "-0.5", "1.2e10".
 NUMERIC_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
-# schema_of_variant names of JSON numbers.
+# schema_of_variant names of JSON numbers (DECIMAL(p,s) is matched by prefix).
 _NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
@@ -35,71 +36,38 @@ def kind(value: ColumnOrName) -> Column:
     return F.schema_of_variant(to_col(value))
 
 
-def is_json_string(value: ColumnOrName) -> Column:
-    return F.coalesce(kind(value) == F.lit("STRING"), F.lit(False))
-
-
-def is_json_number(value: ColumnOrName) -> Column:
-    k = kind(value)
-    return F.coalesce(k.isin(*_NUMERIC_KINDS) | k.startswith("DECIMAL"), F.lit(False))
-
-
-def text_value(value: ColumnOrName) -> Column:
-    """The string held by a VARIANT, or null when it is not a JSON string."""
-    value = to_col(value)
-    return F.when(is_json_string(value), F.try_variant_get(value, "$", "string"))
-
-
-def is_numeric_text(value: ColumnOrName) -> Column:
-    """True when the VARIANT is a JSON string holding a number."""
-    value = to_col(value)
-    return is_json_string(value) & F.coalesce(
-        F.try_variant_get(value, "$", "string").rlike(NUMERIC_TEXT), F.lit(False)
-    )
-
-
-def number_value(value: ColumnOrName) -> Column:
-    """A JSON number, or numeric text, as double; otherwise null."""
-    value = to_col(value)
-    return (
-        F.when(is_json_number(value), F.try_variant_get(value, "$", "double"))
-        .when(is_numeric_text(value), F.try_variant_get(value, "$", "string").try_cast("double"))
-        .otherwise(F.lit(None).cast("double"))
-    )
-
-
-def is_usable_number(value: ColumnOrName) -> Column:
-    """True when ``number_value`` would give a value."""
-    value = to_col(value)
-    return is_json_number(value) | is_numeric_text(value)
+def _is_number_kind(kind_name: Column) -> Column:
+    return kind_name.isin(*_NUMERIC_KINDS) | kind_name.startswith("DECIMAL")
 
 
 def text_of(value: ColumnOrName, kind_name: ColumnOrName) -> Column:
-    """``text_value`` given the value's precomputed ``kind``."""
+    """The string held by a VARIANT of type ``kind_name``, or null when it is
+    not a JSON string."""
     value, kind_name = to_col(value), to_col(kind_name)
     return F.when(kind_name == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
 
 
 def number_of(value: ColumnOrName, kind_name: ColumnOrName) -> Column:
-    """``number_value`` given the value's precomputed ``kind``."""
+    """A JSON number, or a JSON string holding a number, as double; otherwise
+    null."""
     value, kind_name = to_col(value), to_col(kind_name)
     text = F.try_variant_get(value, "$", "string")
-    numeric = kind_name.isin(*_NUMERIC_KINDS) | kind_name.startswith("DECIMAL")
     return (
-        F.when(numeric, F.try_variant_get(value, "$", "double"))
+        F.when(_is_number_kind(kind_name), F.try_variant_get(value, "$", "double"))
         .when((kind_name == F.lit("STRING")) & text.rlike(NUMERIC_TEXT), text.try_cast("double"))
         .otherwise(F.lit(None).cast("double"))
     )
 
 
-def usable_of(kind_name: ColumnOrName, text: ColumnOrName) -> Column:
-    """``is_usable_number`` given the value's ``kind`` and string form."""
-    kind_name, text = to_col(kind_name), to_col(text)
-    numeric = kind_name.isin(*_NUMERIC_KINDS) | kind_name.startswith("DECIMAL")
-    return F.coalesce(numeric | ((kind_name == F.lit("STRING")) & text.rlike(NUMERIC_TEXT)), F.lit(False))
-
-
 def numeric_text_of(kind_name: ColumnOrName, text: ColumnOrName) -> Column:
-    """``is_numeric_text`` given the value's ``kind`` and string form."""
+    """True when the value is a JSON string (``text`` being its string form)
+    that holds a number. Never null."""
     kind_name, text = to_col(kind_name), to_col(text)
     return F.coalesce((kind_name == F.lit("STRING")) & text.rlike(NUMERIC_TEXT), F.lit(False))
+
+
+def usable_of(kind_name: ColumnOrName, text: ColumnOrName) -> Column:
+    """True when ``number_of`` gives a value: a JSON number or numeric text.
+    Never null."""
+    kind_name = to_col(kind_name)
+    return F.coalesce(_is_number_kind(kind_name), F.lit(False)) | numeric_text_of(kind_name, text)
