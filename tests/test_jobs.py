@@ -174,3 +174,20 @@ def test_newest_snapshot_by_day_matches_full_scan(spark, scratch_dir):
     empty = Lake(os.path.join(scratch_dir, "empty")).read_bronze(spark)
     with pytest.raises(NoSnapshotError):
         transform.newest_snapshot_micros(empty, by_day=True)
+
+
+def test_run_together_waits_for_all_then_raises(spark):
+    finished = []
+
+    def ok():
+        finished.append(spark.range(10).count())
+        return "done"
+
+    def broken():
+        raise ValueError("layer failed")
+
+    assert transform.run_together(ok, ok) == ["done", "done"]
+    finished.clear()
+    with pytest.raises(ValueError, match="layer failed"):
+        transform.run_together(broken, ok)
+    assert finished == [10]
