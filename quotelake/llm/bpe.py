@@ -7,6 +7,7 @@ import re
 from codecs import getincrementaldecoder
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ LONGEST_REMEMBERED = 64
 
 WHITE_SPACE = "\t-\r\x1c-\x20\x85\xa0  -     　"
 _SPACE_IN_RUN = re.compile(f"[{WHITE_SPACE}] ")
+#: Words of Latin letters are a piece each in every byte-level vocabulary.
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 _WORD_AND_MARKS = re.compile(r"([^\W_]+)([,.;:!?]+)")
 
 
@@ -94,6 +97,9 @@ class WordEncoder:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.merges_only = Tokenizer.from_str(tokenizer)
+        self.merges_only.pre_tokenizer = None
+        self.characters = dict(enumerate(byte_characters()))
         self.spaced = WordIds(lambda word: self._ids_of_word(" " + word))
         self.marks = WordIds(self._encode)
         self.runs = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
@@ -114,7 +120,12 @@ class WordEncoder:
         return self._encode(word)
 
     def _encode(self, piece: str) -> bytes:
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        """Whole pieces need no splitting, only their bytes' characters."""
+        tokenizer = self.tokenizer
+        if _LATIN_WORD.fullmatch(piece):
+            tokenizer, piece = self.merges_only, piece.encode().decode("latin-1").translate(self.characters)
+        ids = tokenizer.encode(piece, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)
