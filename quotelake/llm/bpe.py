@@ -16,15 +16,19 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
 #: Words whose ids a Python worker remembers, beside as many older ones.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
 #: Longer runs without a space are rarely met again and aren't remembered.
 LONGEST_REMEMBERED = 64
 
 WHITE_SPACE = "\t-\r\x1c-\x20\x85\xa0  -     　"
-_SPACE_IN_RUN = re.compile(f"[{WHITE_SPACE}] ")
+_RUN = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+_ALL_WHITE = [character for character in map(chr, range(0x3001)) if re.fullmatch(f"[{WHITE_SPACE}]", character)]
+#: A space or line end next to more white space; texts without such a pair can
+#: be split at every space and line end.
+_LONGER_RUNS = sorted({pair for a in _ALL_WHITE for b in " \n" for pair in (a + b, b + a)})
 #: Words of Latin letters are a piece each in every byte-level vocabulary.
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
-_WORD_AND_MARKS = re.compile(r"([^\W_]+)([,.;:!?]+)")
+_WORD_AND_MARKS = re.compile(r"([^\W_]+)([!-&(-/:-@\[-`{-~]+)")
 
 
 def byte_characters() -> list[str]:
@@ -102,21 +106,25 @@ class WordEncoder:
         self.characters = dict(enumerate(byte_characters()))
         self.spaced = WordIds(lambda word: self._ids_of_word(" " + word))
         self.marks = WordIds(self._encode)
-        self.runs = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+        self.first = WordIds(self._ids_of_word)
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if _SPACE_IN_RUN.search(text):
-            return b"".join(map(self._ids_of_word, self.runs.findall(text)))
-        first, *rest = text.split(" ")
-        return self._ids_of_word(first) + b"".join(map(self.spaced.__getitem__, rest))
+        if any(run in text for run in _LONGER_RUNS):
+            return b"".join(map(self._ids_of_word, _RUN.findall(text)))
+        return self.first["\n"].join(map(self._ids_of_line, text.split("\n")))
+
+    def _ids_of_line(self, line: str) -> bytes:
+        first, *rest = line.split(" ")
+        return self.first[first] + b"".join(map(self.spaced.__getitem__, rest))
 
     def _ids_of_word(self, word: str) -> bytes:
         """Marks after a word are a piece of their own, and the word without
         them is likelier to be known."""
-        if word.startswith(" ") and (parts := _WORD_AND_MARKS.fullmatch(word, 1)):
-            return self.spaced[parts[1]] + self.marks[parts[2]]
+        spaced = word.startswith(" ")
+        if parts := _WORD_AND_MARKS.fullmatch(word, spaced):
+            return (self.spaced if spaced else self.first)[parts[1]] + self.marks[parts[2]]
         return self._encode(word)
 
     def _encode(self, piece: str) -> bytes:
