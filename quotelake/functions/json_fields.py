@@ -1,6 +1,6 @@
 """Typed field extraction from parsed JSON (Spark VARIANT values).
 
-Response bodies are parsed once with ``try_parse_json``; a key of a coin
+The elements of a response body are parsed into VARIANT values; a key of a coin
 object is then looked up once (``field``), its JSON type name taken once
 (``kind``), and typed with the pipeline's rules:
 

@@ -6,7 +6,6 @@ from quotelake.operators import (
     gold_versions,
     headline,
     joins,
-    partitioning,
     quality,
     ranking,
     runs,
@@ -20,7 +19,6 @@ __all__ = [
     "gold_versions",
     "headline",
     "joins",
-    "partitioning",
     "quality",
     "ranking",
     "runs",

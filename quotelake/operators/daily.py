@@ -56,13 +56,14 @@ def snapshot_coverage(bronze: DataFrame) -> DataFrame:
 
 def approx_distinct_coins(bronze: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Per day, an HLL estimate of distinct coin ids among valid quotes, and
-    the exact number of valid rows. Sketches are mergeable, so days can be
+    the exact number of valid rows. A sketch ignores empty strings, so every id
+    is given a prefix. Sketches are mergeable, so days can be
     rolled up further without rescanning."""
     valid = bronze.where(Q.is_kept() & F.col("id").isNotNull())
     return (
         valid.groupBy(*DATE_PARTITIONS)
         .agg(
-            F.hll_sketch_agg("id", lg_k).alias("_sketch"),
+            F.hll_sketch_agg(F.concat(F.lit("="), "id"), lg_k).alias("_sketch"),
             F.count(F.lit(1)).alias("valid_rows"),
         )
         .select(

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import json_fields as J
 from quotelake.functions import quotes as Q
-from quotelake.operators.partitioning import spread
 from quotelake.session import shared_dir
 from quotelake.sources import responses as R
 from quotelake.sources.schemas import DATE_PARTITIONS, SNAPSHOT_KEY
@@ -62,7 +61,6 @@ def row_digest(df: DataFrame) -> Column:
 def _row_groups(df: DataFrame, keep: list[str], extra: list[Column] = ()) -> DataFrame:
     """Distinct rows with their multiplicity, as (keep columns, digest,
     copies, extra aggregates)."""
-    df = spread(df)
     return df.groupBy(*keep, row_digest(df).alias("_digest")).agg(
         F.count(F.lit(1)).alias("_copies"), *extra
     )
@@ -168,7 +166,7 @@ def response_field_gaps(accepted_responses: DataFrame) -> DataFrame:
     array transform, then counted with array filters: no explode and no
     shuffle."""
     fields = list(_NUMBER_GAP_FIELDS.values())
-    arr = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
+    arr = R.parsed_body("body", "array<variant>")
 
     def typed(e: Column) -> Column:
         return F.struct(
@@ -181,7 +179,7 @@ def response_field_gaps(accepted_responses: DataFrame) -> DataFrame:
             ]
         )
 
-    parsed = spread(accepted_responses).select(
+    parsed = accepted_responses.select(
         "response_id",
         "fetched_at",
         R.array_length("body").cast("int").alias("elements"),

@@ -32,6 +32,9 @@ def market_cap_order() -> list:
         F.col("market_cap").desc_nulls_last(),
         F.col("id").asc_nulls_last(),
         F.col("symbol").asc_nulls_last(),
+        # Rows that tie in all of these differ only in what follows, so any
+        # partitioning gives the same table.
+        *(F.col(c).asc_nulls_last() for c in TOP_COLUMNS if c not in ("symbol", "market_cap")),
     ]
 
 

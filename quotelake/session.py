@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     # Partition columns stay strings ('04', not 4).
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # An object with a repeated key is valid JSON; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -2,8 +2,8 @@
 
 A response is accepted when its HTTP status is 200 and its body is a JSON
 array (an empty array counts). Every other response is rejected with a reason
-and yields no rows. Accepted bodies are parsed once into Spark VARIANT values
-and exploded into one row per coin object.
+and yields no rows. The elements of accepted bodies become Spark VARIANT
+values, one row per coin object.
 """
 
 from __future__ import annotations
@@ -13,17 +13,30 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import json_fields as J
 from quotelake.functions.quotes import utc_date_parts
-from quotelake.operators.partitioning import spread
 from quotelake.sources.schemas import BRONZE_FIELDS, NUMBER_FIELDS, TEXT_FIELDS
 
 _BLANK = r"^\s*$"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parsed_body(body: str | Column, kind: str) -> Column:
+    """The body as a value of SQL type ``kind``; null when it is not valid JSON
+    or of another type.
+
+    It is read as the only field of an object, so that text after the value is
+    an error too. Elements of an ``array<variant>`` are parsed one by one, so
+    the size limit of a VARIANT holds for an element, not for the body.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    field = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), f"body {kind}", _STRICT)["body"]
+    return F.when(alone, field)
 
 
 def array_length(body: str | Column = "body") -> Column:
     """Length of a JSON-array body; null when the body is not valid JSON or
     not an array."""
-    body = F.col(body) if isinstance(body, str) else body
-    return F.json_array_length(body)
+    return F.size(parsed_body(body, "array<variant>"))
 
 
 def is_accepted(status: str = "status", body: str = "body") -> Column:
@@ -41,7 +54,7 @@ def reject_reason(status: str = "status", body: str = "body") -> Column:
         F.when(~F.coalesce(s.eqNullSafe(200), F.lit(False)), F.lit("status"))
         .when(b.isNull() | b.rlike(_BLANK), F.lit("empty"))
         .when(array_length(b).isNotNull(), F.lit(None).cast("string"))
-        .when(F.try_parse_json(b).isNull(), F.lit("malformed"))
+        .when(parsed_body(b, "variant").isNull(), F.lit("malformed"))
         .otherwise(F.lit("not_array"))
     )
 
@@ -89,9 +102,8 @@ def elements(accepted_responses: DataFrame, keep: list[str] | None = None) -> Da
     """One row per array element with its 0-based ``position`` and the element
     as a VARIANT ``element``. An empty array gives no rows."""
     keep = keep if keep is not None else ["response_id", "fetched_at"]
-    arr = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
-    return spread(accepted_responses).select(
-        *keep, F.posexplode(arr).alias("position", "element")
+    return accepted_responses.select(
+        *keep, F.posexplode(parsed_body("body", "array<variant>")).alias("position", "element")
     ).withColumn("position", F.col("position").cast("int"))
 
 

@@ -74,3 +74,25 @@ def test_bronze_rows_once_per_delivery(responses):
     assert len(bronze) == 3
     assert len({r["ingestion_timestamp"] for r in bronze}) == 1
     assert {(r["year"], r["month"], r["day"]) for r in bronze} == {("2025", "07", "01")}
+
+
+@pytest.mark.parametrize(
+    ("body", "reason", "ids"),
+    [
+        ('[{"id":"a","id":"b"}]', None, ["b"]),
+        ('["{\\"id\\":1}", {"id":"c"}]', None, [None, "c"]),
+        ('[{"id":"a"}] trailing', "malformed", []),
+        ('[{"id":"a"}]]', "malformed", []),
+        ("[1],[2]", "malformed", []),
+        ("[{'id':'a'}]", "malformed", []),
+        ('{"id":"a"}', "not_array", []),
+    ],
+)
+def test_bodies_at_the_edge_of_json(spark, body, reason, ids):
+    """Made-up bodies: each is accepted with all its elements or rejected."""
+    configure(spark)
+    row = spark.createDataFrame([(1, 200, body)], "response_id long, status int, body string")
+    assert row.select(R.reject_reason()).first()[0] == reason
+    assert row.select(R.is_accepted()).first()[0] == (reason is None)
+    found = R.elements(R.accepted(row), ["response_id"]).orderBy("position")
+    assert [r[0] for r in found.selectExpr("try_variant_get(element, '$.id', 'string')").collect()] == ids
