@@ -18,8 +18,8 @@ from quotelake.plans import transform as T
 from quotelake.plans.quote_queries import PROCESSED_AT, top20_per_snapshot
 from quotelake.session import configure, new_run_dir
 from quotelake.sources import responses as R
-from quotelake.sources.schemas import DATE_PARTITIONS, SNAPSHOT_KEY
-from quotelake.sources.tables import Lake, overwrite_days, read_source
+from quotelake.sources.schemas import BRONZE, DATE_PARTITIONS, SNAPSHOT_KEY
+from quotelake.sources.tables import Lake, overwrite_days, read_layer, read_source
 
 GOLD_TOP_COLUMNS = [
     "ingestion_timestamp",
@@ -153,4 +153,4 @@ def latest_bronze_by_landing(spark: SparkSession, folder: str) -> DataFrame:
     responses = read_source(spark, folder, "market_responses")
     lake = Lake(new_run_dir(spark, "landing"))
     ingest_job.ingest(spark, responses, lake)
-    return files.latest_written_file(lake.read_bronze(spark))
+    return files.latest_written_file(read_layer(spark, lake.bronze, BRONZE))

@@ -157,8 +157,9 @@ def refresh_days(
     UTC day present in ``bronze``, or for ``days`` from all bronze rows of
     those days.
 
-    Gold top-N is ranked from the stored silver rather than the silver
-    lineage, so bronze is parsed once for cleaning and once for statistics.
+    Gold is written only once silver is stored, so a failed cleaning leaves it
+    as it was. The top N are ranked from the stored silver. Days that end up
+    without rows in a layer are cleared there.
     """
     if days is None:
         days, rows = touched_days(bronze), bronze
@@ -167,11 +168,13 @@ def refresh_days(
     if not days:
         return LayerReport(0, 0, [])
     run_together(
-        lambda: write_silver(rows, lake, processed_at),
-        lambda: write_quarantine(rows, lake),
-        lambda: overwrite_days(stats_of(rows), lake.gold_market_stats),
+        lambda: overwrite_days(silver_of(rows, processed_at), lake.silver, days),
+        lambda: overwrite_days(quarantine_of(rows), lake.quarantine, days),
+    )
+    run_together(
+        lambda: overwrite_days(stats_of(rows), lake.gold_market_stats, days),
+        lambda: overwrite_days(top_of(in_days(lake.read_silver(spark), days), top_n), lake.gold_top20, days),
     )
-    overwrite_days(top_of(in_days(lake.read_silver(spark), days), top_n), lake.gold_top20)
     return LayerReport(*stored_counts(spark, lake, days), days)
 
 
@@ -198,7 +201,7 @@ def replace_snapshots(
     shared_dir(spark)
     kept = join_small(stored, keys, SNAPSHOT_KEY, "left_anti", materialized=True)
     combined = kept.unionByName(new_rows.select(*kept.columns)).checkpoint(eager=True)
-    overwrite_days(combined, path)
+    overwrite_days(combined, path, days)
 
 
 def refresh_snapshots(

@@ -7,6 +7,7 @@ UTC date of the snapshot as ``year=YYYY/month=MM/day=DD``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.sources import schemas
-from quotelake.sources.schemas import DATE_PARTITIONS
+from quotelake.sources.schemas import DATE_PARTITIONS, SNAPSHOT_KEY
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,12 +55,15 @@ def append_by_day(df: DataFrame, path: str) -> None:
     clustered_by_day(df).write.mode("append").partitionBy(*DATE_PARTITIONS).parquet(path)
 
 
-def overwrite_days(df: DataFrame, path: str) -> None:
-    """Replace exactly the days present in ``df``; other days stay as they are.
+def overwrite_days(df: DataFrame, path: str, days: Sequence[tuple[str, str, str]] = ()) -> None:
+    """Replace the days present in ``df``, and clear those of ``days`` that have
+    no rows there; other days stay as they are.
 
     Dynamic partition overwrite stages the new files and swaps whole partition
-    folders at commit, so a failed job leaves no half-written day visible.
+    folders at commit, so a failed job leaves no half-written day visible. It
+    passes over days without rows; these get an empty file in place of theirs.
     """
+    before = _stored_files(df, path) if days else set()
     (
         clustered_by_day(df)
         .write.mode("overwrite")
@@ -67,6 +71,25 @@ def overwrite_days(df: DataFrame, path: str) -> None:
         .partitionBy(*DATE_PARTITIONS)
         .parquet(path)
     )
+    left = {file.rsplit("/", 1)[0] for file in before & _stored_files(df, path)} if before else set()
+    nothing = df.sparkSession.createDataFrame([], df.drop(*DATE_PARTITIONS).schema)
+    for year, month, day in sorted(set(days)):
+        folder = f"year={year}/month={month}/day={day}"
+        if any(stored.endswith(folder) for stored in left):
+            nothing.write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def _stored_files(df: DataFrame, path: str) -> set[str]:
+    """Names of a layer's files, from its listing."""
+    return set(read_layer(df.sparkSession, path, df.schema).inputFiles())
+
+
+def with_streamed(stored: DataFrame, streamed: DataFrame) -> DataFrame:
+    """A layer's rows from batch jobs and streams together. Snapshots that a
+    batch job has stored count as it left them."""
+    if streamed.isEmpty():
+        return stored
+    return stored.unionByName(streamed.join(stored.select(SNAPSHOT_KEY).distinct(), SNAPSHOT_KEY, "left_anti"))
 
 
 @dataclass(frozen=True)
@@ -110,11 +133,18 @@ class Lake:
     def gold_history(self) -> str:
         return self._p("gold/top20_history")
 
+    def streamed(self, layer: str) -> str:
+        """Where streams store their rows of a layer. A stream's file log hides
+        all other files of its folder, so batch jobs write elsewhere."""
+        return layer.replace(self.root.rstrip("/"), self._p("stream"), 1)
+
     def read_bronze(self, spark: SparkSession) -> DataFrame:
-        return read_layer(spark, self.bronze, schemas.BRONZE)
+        streamed = read_layer(spark, self.streamed(self.bronze), schemas.BRONZE)
+        return with_streamed(read_layer(spark, self.bronze, schemas.BRONZE), streamed)
 
     def read_silver(self, spark: SparkSession) -> DataFrame:
-        return read_layer(spark, self.silver, schemas.SILVER)
+        streamed = read_layer(spark, self.streamed(self.silver), schemas.SILVER)
+        return with_streamed(read_layer(spark, self.silver, schemas.SILVER), streamed)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
         return read_layer(spark, self.quarantine, schemas.QUARANTINE)
@@ -126,7 +156,11 @@ class Lake:
         return read_layer(spark, self.gold_market_stats, schemas.MARKET_STATS)
 
     def read_rejected(self, spark: SparkSession) -> DataFrame:
-        return read_layer(spark, self.rejected_responses, schemas.REJECTED_RESPONSES)
+        stored = read_layer(spark, self.rejected_responses, schemas.REJECTED_RESPONSES)
+        streamed = read_layer(spark, self.streamed(self.rejected_responses), schemas.REJECTED_RESPONSES)
+        if streamed.isEmpty():
+            return stored
+        return stored.unionByName(streamed.join(stored.select("response_id"), "response_id", "left_anti"))
 
     def read_run_log(self, spark: SparkSession) -> DataFrame:
         try:

@@ -55,6 +55,6 @@ def start_responses_to_bronze(
 
     rejected = R.rejected(responses_stream).withColumns(utc_date_parts("fetched_at"))
     return [
-        sink(bronze_rows(responses_stream), lake.bronze, "bronze"),
-        sink(rejected, lake.rejected_responses, "rejected"),
+        sink(bronze_rows(responses_stream), lake.streamed(lake.bronze), "bronze"),
+        sink(rejected, lake.streamed(lake.rejected_responses), "rejected"),
     ]

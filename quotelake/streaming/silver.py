@@ -26,7 +26,7 @@ def start_bronze_to_silver(
     silver = cleaning.to_silver(bronze_stream, processed_at=None)
     writer = (
         silver.writeStream.format("parquet")
-        .option("path", lake.silver)
+        .option("path", lake.streamed(lake.silver))
         .option("checkpointLocation", checkpoint)
         .partitionBy(*DATE_PARTITIONS)
         .outputMode("append")

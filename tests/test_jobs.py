@@ -16,8 +16,10 @@ from quotelake.plans.quote_queries import top20_per_snapshot
 from quotelake.session import configure
 from quotelake.sources import schemas
 from quotelake.sources.tables import Lake, read_source
+from quotelake.streaming.ingest import start_responses_to_bronze
+from quotelake.streaming.sources import file_stream
 from tests.conftest import data_root
-from tests.fixtures import UTC, edge_rows, logged_sample
+from tests.fixtures import UTC, bronze_rows, edge_rows, logged_sample
 from tests.helpers import assert_same_rows, spark_frame
 
 PROCESSED = "2026-03-30T03:00:00Z"
@@ -191,3 +193,58 @@ def test_run_together_waits_for_all_then_raises(spark):
     with pytest.raises(ValueError, match="layer failed"):
         transform.run_together(broken, ok)
     assert finished == [10]
+
+
+def test_day_left_without_valid_rows_is_cleared(spark, scratch_dir):
+    """A correction makes a day's only price invalid: the day is rebuilt empty,
+    other days stay, and every bronze row is counted once."""
+    day1, day2 = (dt.datetime(2025, 4, day, 10, tzinfo=UTC) for day in (1, 2))
+    valid = {"current_price": 2.0, "market_cap": 5.0}
+    rows = [{"id": "a", "ingestion_timestamp": day1, **valid}, {"id": "b", "ingestion_timestamp": day2, **valid}]
+    lake = Lake(scratch_dir)
+    transform.backfill(spark, bronze_rows(spark, rows), lake)
+    corrected = bronze_rows(spark, [{**rows[0], "current_price": -1.0}])
+    report = transform.backfill(spark, corrected, lake)
+    assert (report.bronze_rows, report.silver_rows) == (1, 0)
+    assert [r["id"] for r in lake.read_silver(spark).collect()] == ["b"]
+    assert lake.read_gold_top20(spark).count() == 1
+
+
+def test_failed_cleaning_leaves_gold_as_it_was(spark, scratch_dir, monkeypatch):
+    bronze = logged_sample(spark)
+    lake = Lake(scratch_dir)
+    transform.backfill(spark, bronze, lake, PROCESSED)
+    before = layer_frames(spark, lake)
+
+    def broken(*_):
+        raise RuntimeError("cleaning failed")
+
+    monkeypatch.setattr(transform, "silver_of", broken)
+    with pytest.raises(RuntimeError, match="cleaning failed"):
+        transform.backfill(spark, bronze.withColumn("current_price", F.lit(1.0)), lake, PROCESSED)
+    after = layer_frames(spark, lake)
+    for name in ("top", "stats"):
+        assert_same_rows(after[name], before[name])
+
+
+@pytest.mark.parametrize("batch_first", [True, False])
+def test_batch_and_stream_share_a_lake(spark, scratch_dir, batch_first):
+    """Whichever ingests first, readers find every bronze row once."""
+    source = str(data_root() / "sf0.001")
+    responses = read_source(spark, source, "market_responses")
+    lake = Lake(f"{scratch_dir}/lake")
+
+    def batch():
+        ingest.ingest(spark, responses, lake)
+
+    def stream():
+        landed = file_stream(spark, f"{source}/market_responses.parque[t]", schemas.RESPONSES)
+        for query in start_responses_to_bronze(landed, lake, f"{scratch_dir}/checkpoints"):
+            query.awaitTermination()
+
+    for job in (batch, stream) if batch_first else (stream, batch):
+        job()
+    alone = Lake(f"{scratch_dir}/alone")
+    ingest.ingest(spark, responses, alone)
+    assert_same_rows(spark_frame(lake.read_bronze(spark)), spark_frame(alone.read_bronze(spark)))
+    assert lake.read_rejected(spark).count() == alone.read_rejected(spark).count()
