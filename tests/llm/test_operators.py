@@ -234,3 +234,13 @@ def test_one_occurrence_of_each_line_stays(spark):
     assert texts[:3] == [f"{line}\n\n{other}", "own words here", ""]
     assert texts[3:8] == [None, "", "  \n\t ", "one", ""]
     assert lines.without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_linked_through_others_keep_one(spark):
+    words = prose(random.Random(12), 150).split()
+    chain = [words]
+    for at in (10, 50, 90, 130):
+        chain.append([*chain[-1][:at], f"changed{at}", *chain[-1][at + 1 :]])
+    docs = documents(spark, [" ".join(line) for line in chain] + ["an unlike line"])
+    texts = [r["text"] for r in lines.without_repeated_lines(docs).orderBy("doc_id").collect()]
+    assert texts == [" ".join(words), "", "", "", "", "an unlike line"]
