@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotelake.sources.schemas import SNAPSHOT_KEY
 
 SUCCEEDED = "succeeded"
+FAILED = "failed"
 
 
 def run_status(bronze: DataFrame, runs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from quotelake.functions import quotes as Q
 from quotelake.operators import gold_versions
 from quotelake.operators.joins import join_small
 from quotelake.plans import transform as T
-from quotelake.sources.schemas import MERGED_GOLD, SNAPSHOT_KEY
+from quotelake.sources.schemas import DATE_PARTITIONS, MERGED_GOLD, SNAPSHOT_KEY
 from quotelake.sources.tables import Lake, overwrite_days, read_layer
 
 
@@ -36,8 +36,8 @@ def seed_gold_history(spark: SparkSession, archive: DataFrame, lake: Lake) -> No
 def merge_into_history(spark: SparkSession, new_top: DataFrame, lake: Lake) -> None:
     """Merge new per-snapshot top-20 rows into the stored gold history.
 
-    Only the days holding a new snapshot are rewritten; each of them keeps
-    the stored rows of snapshots that are not new, byte for byte."""
+    Only the days whose rows change are rewritten; each of them keeps the
+    stored rows of snapshots that are not new, byte for byte."""
     new_rows = _history_days(
         new_top.select("snapshot_at", *gold_versions.GOLD_VALUE_COLUMNS, F.lit(True).alias("from_bronze"))
     )
@@ -51,4 +51,16 @@ def merge_into_history(spark: SparkSession, new_top: DataFrame, lake: Lake) -> N
         return
     kept = join_small(stored, keys, "snapshot_at", "left_anti", materialized=True)
     combined = kept.unionByName(new_rows.select(*kept.columns)).checkpoint(eager=True)
-    overwrite_days(combined, lake.gold_history)
+    before = _day_digests(stored)
+    changed = [day for day, digest in _day_digests(combined).items() if before.get(day) != digest]
+    if changed:
+        overwrite_days(T.in_days(combined, changed), lake.gold_history)
+
+
+def _day_digests(history: DataFrame) -> dict[T.Day, tuple]:
+    """Number and checksum of each day's rows, in whatever order they are. One
+    small row per day reaches the driver."""
+    values = sorted(set(history.columns) - set(DATE_PARTITIONS))
+    checksum = F.sum(F.xxhash64(*values).cast("decimal(38, 0)"))
+    rows = history.groupBy(*DATE_PARTITIONS).agg(F.count("*"), checksum).collect()
+    return {tuple(row[:3]): tuple(row[3:]) for row in rows}

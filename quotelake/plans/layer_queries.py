@@ -8,7 +8,9 @@ returns the stored rows read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quotelake.functions import quotes as Q
 from quotelake.operators import runs, stats
 from quotelake.operators.snapshots import newest_micros, ts_literal, utc_day_of
 from quotelake.plans import files, gold_history
@@ -19,7 +21,7 @@ from quotelake.plans.quote_queries import PROCESSED_AT, top20_per_snapshot
 from quotelake.session import configure, new_run_dir
 from quotelake.sources import responses as R
 from quotelake.sources.schemas import BRONZE, DATE_PARTITIONS, SNAPSHOT_KEY
-from quotelake.sources.tables import Lake, overwrite_days, read_layer, read_source
+from quotelake.sources.tables import Lake, append_by_day, overwrite_days, read_layer, read_source
 
 GOLD_TOP_COLUMNS = [
     "ingestion_timestamp",
@@ -101,7 +103,7 @@ def end_to_end_refresh(spark: SparkSession, folder: str, processed_at: str = PRO
     quarantined), then clean and summarise the newest accepted snapshot.
 
     Stages run in order and an exception stops the run, leaving the layers
-    already written intact. Returns the market statistics of the newest
+    already written intact. Returns the stored market statistics of the newest
     accepted fetch, which is one row even when its array was empty."""
     configure(spark)
     responses = read_source(spark, folder, "market_responses")
@@ -112,10 +114,13 @@ def end_to_end_refresh(spark: SparkSession, folder: str, processed_at: str = PRO
         raise T.NoSnapshotError("no accepted response to process")
     bronze = lake.read_bronze(spark)
     T.refresh_days(spark, bronze, lake, processed_at, days=[utc_day_of(newest)])
-    rows = T.of_snapshot(bronze, newest)
-    return stats.market_stats(rows, by=()).select(
-        ts_literal(newest).alias("snapshot_at"), *STATS_COLUMNS[1:]
-    )
+    stored = T.of_snapshot(lake.read_gold_market_stats(spark), newest)
+    if stored.isEmpty():
+        nothing = stats.market_stats(T.of_snapshot(bronze, newest), by=())
+        nothing = nothing.withColumn(SNAPSHOT_KEY, ts_literal(newest))
+        append_by_day(Q.with_utc_date_parts(nothing, SNAPSHOT_KEY), lake.gold_market_stats)
+        stored = T.of_snapshot(lake.read_gold_market_stats(spark), newest)
+    return stored.select(F.col(SNAPSHOT_KEY).alias("snapshot_at"), *STATS_COLUMNS[1:])
 
 
 def resume_unfinished_snapshots(spark: SparkSession, folder: str, processed_at: str = PROCESSED_AT) -> DataFrame:

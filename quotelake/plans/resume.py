@@ -36,7 +36,10 @@ def resume(
     """The resume job: snapshots lacking a succeeded run in ``run_log`` or in
     the lake's own run log get silver and gold (finished snapshots are left
     untouched) and a 'succeeded' run record. Returns the stored statistics
-    of the processed snapshots; a second run returns no rows."""
+    of the processed snapshots; a second run returns no rows.
+
+    If writing a layer fails, each of them gets a 'failed' record with the
+    error instead, which is then raised; the next run tries them again."""
     started = dt.datetime.now(dt.timezone.utc)
     history = run_log.select("snapshot_at", "status").unionByName(
         lake.read_run_log(spark).select("snapshot_at", "status")
@@ -47,22 +50,32 @@ def resume(
     ).checkpoint(eager=True)
     if keys.isEmpty():
         return spark.createDataFrame([], lake.read_gold_market_stats(spark).select(*STATS_COLUMNS).schema)
-    T.refresh_snapshots(spark, bronze, keys, lake, processed_at)
+    try:
+        T.refresh_snapshots(spark, bronze, keys, lake, processed_at)
+    except Exception as error:
+        counts = [F.lit(None).cast("long").alias(name) for name in ("bronze_rows", "silver_rows")]
+        _record(keys.select(SNAPSHOT_KEY, *counts), lake, started, runs.FAILED, str(error))
+        raise
     per_snapshot = join_small(bronze, keys, SNAPSHOT_KEY, "left_semi").groupBy(SNAPSHOT_KEY).agg(
         F.count(F.lit(1)).alias("bronze_rows"), F.count_if(Q.is_kept()).alias("silver_rows")
     )
-    finished = dt.datetime.now(dt.timezone.utc)
+    _record(per_snapshot, lake, started, runs.SUCCEEDED)
+    stored = lake.read_gold_market_stats(spark)
+    return join_small(stored, keys, SNAPSHOT_KEY, "left_semi").select(*STATS_COLUMNS)
+
+
+def _record(
+    per_snapshot: DataFrame, lake: Lake, started: dt.datetime, status: str, error: str | None = None
+) -> None:
+    """Append a run for each snapshot, with its row counts, to the lake's run log."""
     run_id = uuid.uuid4().hex
-    log_rows = per_snapshot.select(
+    per_snapshot.select(
         F.concat_ws("-", F.lit(run_id), F.unix_micros(SNAPSHOT_KEY).cast("string")).alias("run_id"),
         F.col(SNAPSHOT_KEY).alias("snapshot_at"),
         F.lit(started).alias("started_at"),
-        F.lit(finished).alias("finished_at"),
-        F.lit(runs.SUCCEEDED).alias("status"),
-        F.lit(None).cast("string").alias("error"),
+        F.lit(dt.datetime.now(dt.timezone.utc)).alias("finished_at"),
+        F.lit(status).alias("status"),
+        F.lit(error).cast("string").alias("error"),
         "bronze_rows",
         "silver_rows",
-    )
-    log_rows.write.mode("append").parquet(lake.run_log)
-    stored = lake.read_gold_market_stats(spark)
-    return join_small(stored, keys, SNAPSHOT_KEY, "left_semi").select(*STATS_COLUMNS)
+    ).write.mode("append").parquet(lake.run_log)

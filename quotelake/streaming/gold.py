@@ -7,7 +7,7 @@ included).
   micro-batch upserts the snapshots it changed.
 - Top 20 re-ranks, in each micro-batch, only the snapshots that batch
   touched, from all of their cleaned rows so far. Cleaned rows are stored per
-  (day, micro-batch), so a replayed batch overwrites its own rows and the
+  (day, stream, micro-batch), so a replayed batch overwrites its own rows and the
   ranking is the same batch operator as in the batch jobs.
 - The live headline follows the newest snapshot seen so far; an older
   snapshot landing late never replaces it.
@@ -18,10 +18,12 @@ partition, so a batch replayed after a failure leaves the same tables.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quotelake.functions import quotes as Q
 from quotelake.operators import cleaning, headline, ranking, stats
@@ -33,6 +35,7 @@ from quotelake.sources import schemas
 from quotelake.sources.schemas import DATE_PARTITIONS, SNAPSHOT_KEY
 from quotelake.sources.tables import Lake, read_layer
 
+STREAM_COLUMN = "stream_id"
 BATCH_COLUMN = "batch_id"
 
 
@@ -66,8 +69,11 @@ def stream_silver_path(lake: Lake) -> str:
     return f"{lake.root.rstrip('/')}/stream/silver_by_batch"
 
 
-# Cleaned rows stored per (day, micro-batch): silver columns plus the batch id.
-STREAM_SILVER = StructType(schemas.SILVER.fields + [StructField(BATCH_COLUMN, LongType(), True)])
+# Cleaned rows stored per (day, stream, micro-batch): silver columns and both ids.
+STREAM_SILVER = StructType(
+    schemas.SILVER.fields
+    + [StructField(STREAM_COLUMN, StringType(), True), StructField(BATCH_COLUMN, LongType(), True)]
+)
 
 
 def start_snapshot_top20(
@@ -77,10 +83,16 @@ def start_snapshot_top20(
     top_n: int = 20,
     live_headline: bool = False,
     available_now: bool = True,
+    stream_id: str | None = None,
 ) -> StreamingQuery:
     """Keep each snapshot's top ``top_n`` in the gold top-20 table, and with
-    ``live_headline`` the headline figures of the newest snapshot."""
+    ``live_headline`` the headline figures of the newest snapshot.
+
+    Streams over different sources can fill one lake: each stores its cleaned
+    rows under its ``stream_id``, by default a digest of its checkpoint's path.
+    Name it to start a stream over with a new checkpoint in place of the old."""
     silver_path = stream_silver_path(lake)
+    stream_id = stream_id or "s" + hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -88,13 +100,13 @@ def start_snapshot_top20(
         keys = batch.select(SNAPSHOT_KEY).distinct().checkpoint(eager=True)
         days = touched_days(keys)
         if days:
-            cleaned = cleaning.to_silver(batch, processed_at=None).withColumn(
-                BATCH_COLUMN, F.lit(batch_id).cast("long")
+            cleaned = cleaning.to_silver(batch, processed_at=None).withColumns(
+                {STREAM_COLUMN: F.lit(stream_id), BATCH_COLUMN: F.lit(batch_id).cast("long")}
             )
             (
                 cleaned.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*DATE_PARTITIONS, BATCH_COLUMN)
+                .partitionBy(*DATE_PARTITIONS, STREAM_COLUMN, BATCH_COLUMN)
                 .parquet(silver_path)
             )
             stored = in_days(read_layer(spark, silver_path, STREAM_SILVER), days)

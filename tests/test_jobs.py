@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import gold_versions
 from quotelake.operators.snapshots import NoSnapshotError
-from quotelake.plans import dashboard, files, gold_history, ingest, resume, transform
+from quotelake.plans import dashboard, files, gold_history, ingest, layer_queries, resume, transform
 from quotelake.plans.quote_queries import top20_per_snapshot
 from quotelake.session import configure
 from quotelake.sources import schemas
+from quotelake.sources.responses import is_accepted
 from quotelake.sources.tables import Lake, read_source
 from quotelake.streaming.ingest import start_responses_to_bronze
 from quotelake.streaming.sources import file_stream
@@ -105,6 +106,31 @@ def test_resume_leaves_finished_snapshots_untouched(spark, scratch_dir):
     assert stamps == {(1, 30), (2, 31)}
 
 
+def test_failed_resume_is_recorded_and_tried_again(spark, scratch_dir, monkeypatch):
+    bronze = edge_rows(spark)
+    no_runs = spark.createDataFrame([], schemas.TRANSFORM_RUNS)
+    lake = Lake(scratch_dir)
+
+    def fail(*_):
+        raise OSError("no space left")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(transform, "refresh_snapshots", fail)
+        with pytest.raises(OSError):
+            resume.resume(spark, bronze, no_runs, lake)
+    logged = lake.read_run_log(spark).select("status", "error").distinct().collect()
+    assert [tuple(r) for r in logged] == [("failed", "no space left")]
+    assert resume.resume(spark, bronze, no_runs, lake).count() > 0
+
+
+def test_refresh_stores_statistics_of_an_empty_fetch(spark, scratch_dir):
+    responses = read_source(spark, str(data_root() / "odd"), "market_responses")
+    newest = responses.where(is_accepted()).limit(1).withColumn("body", F.lit("[]"))
+    newest.write.parquet(f"{scratch_dir}/market_responses.parquet")
+    stored = layer_queries.end_to_end_refresh(spark, scratch_dir).collect()
+    assert [(r["total_coins"], r["highest_price"]) for r in stored] == [(0, None)]
+
+
 def test_ingest_twice_changes_nothing(spark, scratch_dir):
     responses = read_source(spark, str(data_root() / "odd"), "market_responses")
     lake = Lake(scratch_dir)
@@ -127,9 +153,11 @@ def test_merge_twice_changes_nothing(spark, scratch_dir):
     new_top = top20_per_snapshot(bronze).withColumnRenamed("ingestion_timestamp", "snapshot_at")
     gold_history.merge_into_history(spark, new_top, lake)
     once = spark_frame(gold_history.read_gold_history(spark, lake))
+    files_once = gold_history.read_gold_history(spark, lake).inputFiles()
     gold_history.merge_into_history(spark, new_top, lake)
     twice = spark_frame(gold_history.read_gold_history(spark, lake))
     assert_same_rows(twice, once)
+    assert sorted(gold_history.read_gold_history(spark, lake).inputFiles()) == sorted(files_once)
 
 
 def test_missing_gold_gives_empty_dashboard(spark, scratch_dir):
