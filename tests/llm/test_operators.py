@@ -244,3 +244,28 @@ def test_lines_linked_through_others_keep_one(spark):
     docs = documents(spark, [" ".join(line) for line in chain] + ["an unlike line"])
     texts = [r["text"] for r in lines.without_repeated_lines(docs).orderBy("doc_id").collect()]
     assert texts == [" ".join(words), "", "", "", "", "an unlike line"]
+
+
+@pytest.mark.parametrize("words", [3, 5, 10, 20, 30, 50])
+def test_similar_lines_share_a_key(words):
+    draw = random.Random(words)
+    pairs = []
+    while len(pairs) < 100:
+        line = ["".join(draw.choices("abcdefghijklmnop", k=draw.randint(2, 9))) for _ in range(words)]
+        near = line[:]
+        for at in draw.sample(range(words), draw.randint(1, 1 + words // 10)):
+            near[at] = "".join(draw.choices("abcdefghijklmnop", k=draw.randint(2, 9)))
+        pair = [" ".join(line), " ".join(near)]
+        if lines.edit_similarity(*pair) >= lines.SIMILARITY:
+            pairs.append(pair)
+    keys = [set() for _ in range(200)]
+    for index, key in zip(*lines.line_keys(sum(pairs, []))):
+        keys[index].add(key)
+    assert sum(bool(a & b) for a, b in zip(keys[::2], keys[1::2])) >= 90
+
+
+def test_short_and_unspaced_near_lines_go(spark):
+    near = ["the amber basin has a quiet inlet", "the amber basin has a small inlet", "harbour", "harbor", "cat", "car"]
+    near += ["今天下午我们在海边的小镇上散步", "今天上午我们在海边的小镇上散步"]
+    cleaned = lines.without_repeated_lines(documents(spark, near)).orderBy("doc_id")
+    assert [r["text"] for r in cleaned.collect()] == [near[0], "", near[2], "", "cat", "car", near[6], ""]
