@@ -141,16 +141,31 @@ def linked_pairs(
 
 
 def audited_width(graph: Graph, units: np.ndarray, rows: np.ndarray, threshold: float) -> int:
-    """The beam width at which a sample of the rows finds nearly all its links,
-    by comparison with the whole shard."""
-    sample = rows[np.linspace(0, len(rows) - 1, min(AUDITED, len(rows))).astype(int)]
-    true = int((sample @ units.T >= threshold).sum())
+    """The beam width at which a sample of the rows, and one of vectors near the
+    shard's own, find nearly all their links, by comparison with the whole
+    shard. Few rows may link here, but each vector of the second sample does."""
     width = min(FIRST_BEAM, len(units))
-    while width < len(units) and len(linked_pairs(graph, units, sample, width, threshold)[0]) < AUDIT_RECALL * true:
-        width = min(2 * width, len(units))
+    for sample in (_spread(rows), _moved(_spread(units), threshold)):
+        true = int((sample @ units.T >= threshold).sum())
+        while width < len(units) and len(linked_pairs(graph, units, sample, width, threshold)[0]) < AUDIT_RECALL * true:
+            width = min(2 * width, len(units))
     return width
 
 
+def _spread(rows: np.ndarray) -> np.ndarray:
+    return rows[np.linspace(0, len(rows) - 1, min(AUDITED, len(rows))).astype(int)]
+
+
+def _moved(units: np.ndarray, threshold: float) -> np.ndarray:
+    """The unit vectors, each turned nearly as far as a linked one can be away."""
+    aside = np.random.default_rng(0).normal(size=units.shape)
+    aside -= (aside * units).sum(axis=1, keepdims=True) * units
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    angle = 0.9 * np.arccos(np.clip(threshold, -1, 1))
+    moved = np.cos(angle) * units + np.sin(angle) * aside
+    return moved / np.linalg.norm(moved, axis=1, keepdims=True)
+
+
 class _Forest:
     """Which ids hang together, by the smallest id of each group."""
 

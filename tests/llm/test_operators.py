@@ -269,3 +269,16 @@ def test_short_and_unspaced_near_lines_go(spark):
     near += ["今天下午我们在海边的小镇上散步", "今天上午我们在海边的小镇上散步"]
     cleaned = lines.without_repeated_lines(documents(spark, near)).orderBy("doc_id")
     assert [r["text"] for r in cleaned.collect()] == [near[0], "", near[2], "", "cat", "car", near[6], ""]
+
+
+def test_beam_widens_where_no_looked_up_vector_links():
+    class FirstNodes:
+        """Finds only the first nodes, however far they are."""
+
+        def search(self, rows, width):
+            return np.tile(np.arange(width), (len(rows), 1))
+
+    draw = np.random.default_rng(13)
+    units, rows = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (draw.normal(size=(n, 32)) for n in (1000, 50)))
+    assert (rows @ units.T).max() < 0.95
+    assert embeddings.audited_width(FirstNodes(), units, rows, 0.95) == 1000
