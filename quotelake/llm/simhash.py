@@ -65,14 +65,22 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataF
     Repeated doc_ids keep their rows; a null doc_id keeps its row and gets the
     component of its fingerprint. An empty table gives an empty result.
     """
+    return _grouped(docs, words, max_bits).select("doc_id", "fingerprint", "component_id")
+
+
+def _grouped(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
+    """``near_duplicates`` and the smallest fingerprint of each row's group.
+    Fingerprints are linked, not doc_ids, which may stand for several texts."""
     shared_dir(docs.sparkSession)
     prints = docs.select("doc_id", simhash_column(F.col("text"), words).alias("fingerprint")).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    components = connected_components(fingerprint_links(distinct, max_bits))
-    named = distinct.join(components, distinct["first_id"] == components["node"], "left").select(
-        "fingerprint", F.coalesce("component", "first_id").alias("component_id")
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")).checkpoint()
+    links = fingerprint_links(distinct.select("fingerprint", F.col("fingerprint").alias("first_id")), max_bits)
+    components = connected_components(links)
+    grouped = distinct.join(components, distinct["fingerprint"] == components["node"], "left").select(
+        "fingerprint", "least_id", F.coalesce("component", "fingerprint").alias("group")
     )
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = grouped.groupBy("group").agg(F.min("least_id").alias("component_id"))
+    return prints.join(grouped.join(named, "group").drop("least_id"), "fingerprint")
 
 
 def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
@@ -146,7 +154,12 @@ def _signed(bits: int) -> int:
 
 
 def one_of_each(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group, the row
-    with the smallest doc_id stays, unchanged. Rows without a doc_id stay."""
-    copies = near_duplicates(docs, words, max_bits).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies.distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` without near duplicates: of each group, one row with
+    the smallest doc_id stays, unchanged. Rows that share a doc_id are judged by
+    their own texts. Rows without a doc_id stay."""
+    found = _grouped(docs, words, max_bits).where("doc_id is not null")
+    kept = found.groupBy("group").agg(F.min(F.struct("doc_id", "fingerprint")).alias("kept")).select("kept.*")
+    kept = kept.toDF("_id", "_fingerprint")
+    same = (F.col("doc_id") == F.col("_id")) & (simhash_column(F.col("text"), words) == F.col("_fingerprint"))
+    one = docs.join(kept, same).dropDuplicates(["_id", "_fingerprint"]).select(docs.columns)
+    return one.unionByName(docs.where("doc_id is null"))

@@ -282,3 +282,18 @@ def test_beam_widens_where_no_looked_up_vector_links():
     units, rows = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (draw.normal(size=(n, 32)) for n in (1000, 50)))
     assert (rows @ units.T).max() < 0.95
     assert embeddings.audited_width(FirstNodes(), units, rows, 0.95) == 1000
+
+
+def test_rows_that_share_a_doc_id_are_judged_apart(spark):
+    draw = random.Random(14)
+    first, copied, own = (prose(draw, 200) for _ in range(3))
+    rows = [(1, first), (1, first), (2, copied), (3, copied), (3, own), (None, first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(row) for row in simhash.one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, first), (2, copied), (3, own), (None, first)], key=str)
+
+    rows = [(1, f"{first}\n\n{copied}"), (1, f"{first}\n\n{copied}"), (2, f"{copied}\n{own}"), (2, f"own words\n{own}")]
+    cleaned = lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = sorted((r["doc_id"], r["text"]) for r in cleaned.collect())
+    assert texts[:2] == [(1, ""), (1, f"{first}\n\n{copied}")]
+    assert sorted("\n".join(text for _, text in texts[2:]).split("\n")) in (sorted([own, "own words"]), sorted(["", own, "own words"]))
