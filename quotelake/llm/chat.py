@@ -75,12 +75,15 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     message once. A path runs from a root, whose parent is null or missing, to
     a message without replies. Paths rank by mean score (null counts as 0),
     then smaller leaf; ``place`` counts from 0 at the leaf. Messages that answer
-    each other in a circle have no root and are on no path.
+    each other in a circle have no root and are on no path. Messages without a
+    tree_id form a tree of their own.
 
     Every turn doubles the distance over which messages know their ancestors,
     so a thread of n messages takes log2(n) self-joins.
     """
     shared_dir(messages.sparkSession)
+    # A null in a struct equals another one, in joins too.
+    messages = messages.withColumn("tree_id", F.struct("tree_id"))
     nodes = messages.select(*_KEY, "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
     known = nodes.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("there"))
     reach = (
@@ -115,7 +118,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         there = F.struct(F.col("up").alias("message_id"), (F.col("place") + (1 << step)).alias("place"))
         stops = F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, there))
         path = path.join(jump, _KEY, "left").select("tree_id", "leaf_id", F.inline(stops))
-    return path.join(messages.select(*_KEY, "role", "text"), _KEY).select("tree_id", "leaf_id", "place", "role", "text")
+    return path.join(messages.select(*_KEY, "role", "text"), _KEY).select("tree_id.tree_id", "leaf_id", "place", "role", "text")
 
 
 def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:

@@ -297,3 +297,11 @@ def test_rows_that_share_a_doc_id_are_judged_apart(spark):
     texts = sorted((r["doc_id"], r["text"]) for r in cleaned.collect())
     assert texts[:2] == [(1, ""), (1, f"{first}\n\n{copied}")]
     assert sorted("\n".join(text for _, text in texts[2:]).split("\n")) in (sorted([own, "own words"]), sorted(["", own, "own words"]))
+
+
+def test_turns_without_a_conversation_id_stay(spark):
+    """The turns are made up for the test."""
+    rows = [(None, 1, "user", "hi"), (None, 2, "assistant", "hello"), (1, 1, "user", "bye")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = {r["tree_id"]: chat.read_turns(r["formatted"]) for r in chat.format_branches(chat.as_replies(turns)).collect()}
+    assert found == {None: [("user", "hi"), ("assistant", "hello")], 1: [("user", "bye")]}
