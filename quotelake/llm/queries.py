@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import bpe, embeddings, language, lines, packing, quality, simhash, toxicity
+from quotelake.llm import bpe, divergence, embeddings, language, lines, packing, quality, simhash, toxicity, transducer
 from quotelake.llm.features import labelled_sample
 from quotelake.session import shared_dir
 
@@ -57,6 +57,24 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def streamed_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``token_round_trip``, by the transducer and with another vocabulary."""
+    tokenizer = bpe.from_json(_tokenizer("byte_bpe_50k.json"))
+    encoded = transducer.encode_documents(_read(spark, folder, "documents"), tokenizer)
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(transducer.decoded(F.col("ids"), tokenizer).cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are from each other in the words they
+    use, and the 50 that each overuses most."""
+    return divergence.audit(_read(spark, folder, "documents"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 1024 tokens."""
     return pack_documents(_read(spark, folder, "documents"))
