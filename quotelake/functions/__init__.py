@@ -9,6 +9,7 @@ from quotelake.functions.quotes import (
     is_number,
     long_range_ok,
     parse_instant,
+    parse_time,
     partition_date,
     round2,
     to_long,
@@ -29,6 +30,7 @@ __all__ = [
     "is_number",
     "long_range_ok",
     "parse_instant",
+    "parse_time",
     "partition_date",
     "round2",
     "to_long",

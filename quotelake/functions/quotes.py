@@ -21,6 +21,11 @@ _LONG_END = float(2**63)
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
 _HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 
+# The same with any part after the year left out, and any way to write an offset.
+ISO_TIME = r"^\d{4}(-\d{2}(-\d{2}(T\d{2}(:\d{2}(:\d{2}(\.\d{1,9})?)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?)?)?$"
+_OFFSET = r"T[\d:.]+(Z|[+-]\d{2}(:?\d{2})?)$"
+_EARLIEST = "0000-01-01T00:00:00"
+
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -97,6 +102,18 @@ def parse_instant(c: ColumnOrName) -> Column:
     )
 
 
+def parse_time(c: ColumnOrName) -> Column:
+    """ISO-8601 text to timestamp: a year, a month, a date, or a date and time,
+    with the earliest value for every part that is missing ('1970' is the start of
+    that year). Junk and impossible dates become null; no zone means UTC."""
+    c = to_col(c)
+    offset = F.regexp_extract(c, _OFFSET, 1)
+    local = F.substr(c, F.lit(1), F.length(c) - F.length(offset))
+    rest = F.substr(F.lit(_EARLIEST), F.length(local) + 1)
+    whole = F.concat(local, rest, F.when(offset == "", F.lit("Z")).otherwise(offset))
+    return F.when(is_iso_instant(c), parse_instant(c)).when(c.rlike(ISO_TIME), F.try_to_timestamp(whole))
+
+
 def round2(c: ColumnOrName) -> Column:
     """Round to 2 places, halves away from zero."""
     return F.round(to_col(c), 2)

@@ -10,7 +10,7 @@ the scan; only the per-snapshot and per-day counts aggregate.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,8 +48,11 @@ def processed_literal(processed_at: dt.datetime | str | None) -> Column:
     return F.lit(processed_at)
 
 
-def silver_columns(processed_at: dt.datetime | str | None = None) -> list[Column]:
-    """Typed silver columns computed from bronze columns."""
+def silver_columns(
+    processed_at: dt.datetime | str | None = None, source_time: Callable[[str], Column] = Q.parse_time
+) -> list[Column]:
+    """Typed silver columns computed from bronze columns. ``source_time`` reads
+    the text of ``last_updated``."""
     return [
         F.col("id"),
         Q.upper_symbol("symbol").alias("symbol"),
@@ -60,7 +63,7 @@ def silver_columns(processed_at: dt.datetime | str | None = None) -> list[Column
         F.col("price_change_percentage_24h"),
         F.col("price_change_percentage_7d_in_currency"),
         F.col("circulating_supply"),
-        Q.parse_instant("last_updated").alias("last_updated"),
+        source_time("last_updated").alias("last_updated"),
         F.col("image"),
         F.col("ingestion_timestamp"),
         processed_literal(processed_at).alias("silver_processed_at"),
@@ -71,13 +74,15 @@ def to_silver(
     bronze: DataFrame,
     processed_at: dt.datetime | str | None = None,
     with_date_parts: bool = True,
+    source_time: Callable[[str], Column] = Q.parse_time,
 ) -> DataFrame:
     """Clean bronze rows into silver rows. Repeated rows stay repeated.
 
     With ``with_date_parts`` the UTC ``year``/``month``/``day`` of the
-    snapshot are appended, ready for a partitioned write.
+    snapshot are appended, ready for a partitioned write. Source times may be
+    dates or years; pass ``Q.parse_instant`` to take full instants only.
     """
-    out = bronze.where(Q.is_kept()).select(*silver_columns(processed_at))
+    out = bronze.where(Q.is_kept()).select(*silver_columns(processed_at, source_time))
     if with_date_parts:
         out = Q.with_utc_date_parts(out, "ingestion_timestamp")
     return out

@@ -9,6 +9,7 @@ a rerun never appends a snapshot twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +17,18 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import quotes as Q
 from quotelake.operators.joins import join_small
+from quotelake.plans.transform import in_days, touched_days
 from quotelake.session import shared_dir
 from quotelake.sources import responses as R
 from quotelake.sources.schemas import SNAPSHOT_KEY
-from quotelake.sources.tables import Lake, append_by_day
+from quotelake.sources.tables import Lake, append_by_day, read_drifting_files
 
 
 @dataclass
 class IngestReport:
     """What one ingest run did. ``rows_per_snapshot`` is a DataFrame of
-    (ingestion_timestamp, rows) for the snapshots it appended."""
+    (ingestion_timestamp, rows) for the fetches it took in; an accepted empty
+    array is one with 0 rows."""
 
     rejected: int
     appended_rows: int
@@ -99,13 +102,20 @@ def ingest(spark: SparkSession, responses: DataFrame, lake: Lake) -> IngestRepor
         chosen = join_small(responses, parse_ids, "response_id", "left_semi")
         append_by_day(R.to_bronze(chosen, dedupe=False), lake.bronze)
 
-    fetched = plan.where(F.col("accepted")).select(F.col("fetched_at").alias(SNAPSHOT_KEY)).distinct()
-    written = join_small(lake.read_bronze(spark), fetched, SNAPSHOT_KEY, "left_semi")
-    per_snapshot = written.groupBy(SNAPSHOT_KEY).agg(F.count(F.lit(1)).alias("rows"))
-    n_rows = written.count()
+    fetched = plan.where(F.col("accepted")).select(F.col("fetched_at").alias(SNAPSHOT_KEY)).distinct().checkpoint()
+    written = in_days(lake.read_bronze(spark), touched_days(fetched)).groupBy(SNAPSHOT_KEY).agg(F.count(F.lit(1)).alias("rows"))
+    per_snapshot = fetched.join(written, SNAPSHOT_KEY, "left").na.fill(0, ["rows"])
+    n_rows = per_snapshot.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
     return IngestReport(n_rejected, n_rows, per_snapshot)
 
 
+def import_files(spark: SparkSession, paths: Sequence[str], lake: Lake) -> None:
+    """Append bronze files written elsewhere, whose columns and types differ from
+    file to file, under the UTC date of each row's fetch. Every row is kept."""
+    rows = read_drifting_files(spark, paths)
+    append_by_day(Q.with_utc_date_parts(rows, SNAPSHOT_KEY), lake.bronze)
+
+
 def snapshots_to_append(responses: DataFrame, stored_bronze: DataFrame) -> DataFrame:
     """Replay guard: one row per accepted fetch time bronze does not hold,
     with its first response id, the number of copies that landed, and the

@@ -7,13 +7,16 @@ returns the stored rows read back.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions import quotes as Q
 from quotelake.operators import runs, stats
 from quotelake.operators.snapshots import newest_micros, ts_literal, utc_day_of
-from quotelake.plans import files, gold_history
+from quotelake.plans import catch_up, files, gold_history
 from quotelake.plans import ingest as ingest_job
 from quotelake.plans import resume as resume_job
 from quotelake.plans import transform as T
@@ -73,10 +76,11 @@ def silver_history(spark: SparkSession, folder: str, processed_at: str = PROCESS
 
 def silver_latest_snapshot(spark: SparkSession, folder: str, processed_at: str = PROCESSED_AT) -> DataFrame:
     """Clean the newest snapshot (and the rest of its day) into silver and
-    return the stored silver rows of that snapshot."""
+    return the stored silver rows of that snapshot. Source times of a current
+    snapshot are full instants; a mere date is none."""
     bronze, lake = _setup(spark, folder, "silver-latest")
     newest = T.newest_snapshot_micros(bronze)
-    T.write_silver(T.day_rows(bronze, [utc_day_of(newest)]), lake, processed_at)
+    T.write_silver(T.day_rows(bronze, [utc_day_of(newest)]), lake, processed_at, Q.parse_instant)
     silver = T.of_snapshot(lake.read_silver(spark), newest)
     return silver.drop(*DATE_PARTITIONS)
 
@@ -123,6 +127,29 @@ def end_to_end_refresh(spark: SparkSession, folder: str, processed_at: str = PRO
     return stored.select(F.col(SNAPSHOT_KEY).alias("snapshot_at"), *STATS_COLUMNS[1:])
 
 
+#: A week that was stored under wrong dates, a corrected day, and one after the end of the history.
+REPAIRED_DAYS = [*(dt.date(2025, 4, day) for day in range(14, 21)), dt.date(2025, 5, 29), dt.date(2025, 7, 15)]
+
+
+def silver_day_rebuild(
+    spark: SparkSession, folder: str, days: Sequence[dt.date] = REPAIRED_DAYS, processed_at: str = PROCESSED_AT
+) -> DataFrame:
+    """Rebuild silver and gold of chosen UTC days from bronze, wherever its rows
+    were stored, and return their stored top-20 rows."""
+    bronze, lake = _setup(spark, folder, "rebuild")
+    report = T.rebuild_days(spark, bronze, lake, days, processed_at)
+    return T.in_days(lake.read_gold_top20(spark), report.days).select(*GOLD_TOP_COLUMNS)
+
+
+def catch_up_refresh(spark: SparkSession, folder: str, processed_at: str = PROCESSED_AT) -> DataFrame:
+    """Carry every landed fetch through bronze, silver and gold, and return what
+    became of each."""
+    configure(spark)
+    lake = Lake(new_run_dir(spark, "catch-up"))
+    catch_up.catch_up(spark, read_source(spark, folder, "market_responses"), lake, processed_at)
+    return catch_up.fetch_report(spark, lake)
+
+
 def resume_unfinished_snapshots(spark: SparkSession, folder: str, processed_at: str = PROCESSED_AT) -> DataFrame:
     """Process every snapshot with no successful transform run, record a run
     per processed snapshot, and return their market statistics."""

@@ -129,8 +129,8 @@ def partition_date_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def stale_quotes(spark: SparkSession, folder: str, max_age_seconds: int = 3600) -> DataFrame:
     """Cleaned quotes whose source time is over ``max_age_seconds`` older
-    than the fetch, or after it."""
-    silver = cleaning.to_silver(_bronze(spark, folder), PROCESSED_AT, with_date_parts=False)
+    than the fetch, or after it. A mere date says too little about an age."""
+    silver = cleaning.to_silver(_bronze(spark, folder), PROCESSED_AT, False, Q.parse_instant)
     return quality.stale_quotes(silver, max_age_seconds)
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.operators import quality
+from quotelake.operators import outages, quality
 from quotelake.plans import ingest as ingest_job
 from quotelake.session import configure, new_run_dir
 from quotelake.sources import responses as R
@@ -56,6 +56,11 @@ def response_field_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return quality.response_field_gaps(R.accepted(_responses(spark, folder)))
 
 
+def fetch_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive failed fetches, and how long market data was missing."""
+    return outages.outages(_responses(spark, folder))
+
+
 def ingest_responses_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest every landed response into the bronze layer of a fresh lake and
     return the stored bronze rows."""

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions import quotes as Q
@@ -50,23 +50,33 @@ def resume(
     ).checkpoint(eager=True)
     if keys.isEmpty():
         return spark.createDataFrame([], lake.read_gold_market_stats(spark).select(*STATS_COLUMNS).schema)
+    process(spark, bronze, keys, lake, processed_at, started)
+    stored = lake.read_gold_market_stats(spark)
+    return join_small(stored, keys, SNAPSHOT_KEY, "left_semi").select(*STATS_COLUMNS)
+
+
+def process(
+    spark: SparkSession,
+    bronze: DataFrame,
+    keys: DataFrame,
+    lake: Lake,
+    processed_at: str | dt.datetime | None,
+    started: dt.datetime,
+) -> None:
+    """Write silver and gold of the snapshots in ``keys``, a checkpointed table, and
+    a run record for each: 'succeeded', or 'failed' with the error that is raised."""
     try:
         T.refresh_snapshots(spark, bronze, keys, lake, processed_at)
     except Exception as error:
         counts = [F.lit(None).cast("long").alias(name) for name in ("bronze_rows", "silver_rows")]
-        _record(keys.select(SNAPSHOT_KEY, *counts), lake, started, runs.FAILED, str(error))
+        record(keys.select(SNAPSHOT_KEY, *counts), lake, started, runs.FAILED, F.lit(str(error)))
         raise
-    per_snapshot = join_small(bronze, keys, SNAPSHOT_KEY, "left_semi").groupBy(SNAPSHOT_KEY).agg(
-        F.count(F.lit(1)).alias("bronze_rows"), F.count_if(Q.is_kept()).alias("silver_rows")
-    )
-    _record(per_snapshot, lake, started, runs.SUCCEEDED)
-    stored = lake.read_gold_market_stats(spark)
-    return join_small(stored, keys, SNAPSHOT_KEY, "left_semi").select(*STATS_COLUMNS)
+    rows = join_small(T.day_rows(bronze, T.touched_days(keys)), keys, SNAPSHOT_KEY, "left_semi", materialized=True)
+    counted = rows.groupBy(SNAPSHOT_KEY).agg(F.count(F.lit(1)).alias("bronze_rows"), F.count_if(Q.is_kept()).alias("silver_rows"))
+    record(keys.join(counted, SNAPSHOT_KEY, "left").na.fill(0), lake, started, runs.SUCCEEDED)
 
 
-def _record(
-    per_snapshot: DataFrame, lake: Lake, started: dt.datetime, status: str, error: str | None = None
-) -> None:
+def record(per_snapshot: DataFrame, lake: Lake, started: dt.datetime, status: str, error: Column | None = None) -> None:
     """Append a run for each snapshot, with its row counts, to the lake's run log."""
     run_id = uuid.uuid4().hex
     per_snapshot.select(
@@ -75,7 +85,7 @@ def _record(
         F.lit(started).alias("started_at"),
         F.lit(dt.datetime.now(dt.timezone.utc)).alias("finished_at"),
         F.lit(status).alias("status"),
-        F.lit(error).cast("string").alias("error"),
+        (F.lit(None) if error is None else error).cast("string").alias("error"),
         "bronze_rows",
         "silver_rows",
     ).write.mode("append").parquet(lake.run_log)

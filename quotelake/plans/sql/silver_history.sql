@@ -14,7 +14,9 @@ SELECT
     circulating_supply,
     CASE WHEN regexp_matches(last_updated, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$')
          THEN try_cast(CASE WHEN regexp_matches(last_updated, '(Z|[+-]\d{2}:\d{2})$') THEN last_updated
-                            ELSE last_updated || 'Z' END AS TIMESTAMPTZ) END AS last_updated,
+                            ELSE last_updated || 'Z' END AS TIMESTAMPTZ)
+         WHEN regexp_matches(last_updated, '^\d{4}(-\d{2}(-\d{2})?)?$')
+         THEN try_cast(last_updated || substr('0000-01-01T00:00:00Z', length(last_updated) + 1) AS TIMESTAMPTZ) END AS last_updated,
     image,
     ingestion_timestamp,
     TIMESTAMPTZ '2025-07-01 00:00:00+00' AS silver_processed_at,

@@ -17,9 +17,9 @@ Two ways to fill a touched day:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +45,14 @@ Day = tuple[str, str, str]
 
 @dataclass
 class LayerReport:
-    """Rows of bronze and silver stored for the days written, and the days."""
+    """Rows of bronze and silver for the days written, the days, and the rows of
+    each. Whole days count bronze where it was read and silver where it is stored,
+    so rows lost on the way show."""
 
     bronze_rows: int
     silver_rows: int
     days: list[Day]
+    per_day: dict[Day, tuple[int, int]] = field(default_factory=dict)
 
 
 def touched_days(bronze: DataFrame) -> list[Day]:
@@ -118,9 +121,9 @@ def stats_of(rows: DataFrame) -> DataFrame:
     return Q.with_utc_date_parts(stats.market_stats(rows, by=(SNAPSHOT_KEY,)), SNAPSHOT_KEY)
 
 
-def write_silver(rows: DataFrame, lake: Lake, processed_at=None) -> None:
+def write_silver(rows: DataFrame, lake: Lake, processed_at=None, source_time=Q.parse_time) -> None:
     """Clean ``rows`` into silver, replacing their days."""
-    overwrite_days(silver_of(rows, processed_at), lake.silver)
+    overwrite_days(cleaning.to_silver(rows, processed_at, source_time=source_time), lake.silver)
 
 
 def stored_counts(spark: SparkSession, lake: Lake, days: list[Day], keys: DataFrame | None = None) -> tuple[int, int]:
@@ -140,6 +143,18 @@ def stored_counts(spark: SparkSession, lake: Lake, days: list[Day], keys: DataFr
     return silver_rows + count(lake.read_quarantine(spark)), silver_rows
 
 
+def counts_per_day(rows: DataFrame, silver: DataFrame, days: list[Day]) -> dict[Day, tuple[int, int]]:
+    """Bronze rows read and silver rows stored for each of ``days``. One small row
+    per day and layer reaches the driver."""
+
+    def count(layer: DataFrame) -> dict[Day, int]:
+        return {tuple(row[:3]): row[3] for row in layer.groupBy(*DATE_PARTITIONS).count().collect()}
+
+    read = rows.select(*(part.alias(name) for name, part in Q.utc_date_parts(SNAPSHOT_KEY).items()))
+    bronze_rows, silver_rows = run_together(lambda: count(read), lambda: count(in_days(silver, days)))
+    return {day: (bronze_rows.get(day, 0), silver_rows.get(day, 0)) for day in days}
+
+
 def write_quarantine(rows: DataFrame, lake: Lake) -> None:
     """Store the rows cleaning drops, with their reason, next to silver."""
     overwrite_days(quarantine_of(rows), lake.quarantine)
@@ -167,15 +182,35 @@ def refresh_days(
         rows = day_rows(bronze, days)
     if not days:
         return LayerReport(0, 0, [])
+    started = dt.datetime.now(dt.timezone.utc)
     run_together(
         lambda: overwrite_days(silver_of(rows, processed_at), lake.silver, days),
         lambda: overwrite_days(quarantine_of(rows), lake.quarantine, days),
     )
+    lake.record_rebuilt(spark, days, started)
+    silver = lake.read_silver(spark)
     run_together(
         lambda: overwrite_days(stats_of(rows), lake.gold_market_stats, days),
-        lambda: overwrite_days(top_of(in_days(lake.read_silver(spark), days), top_n), lake.gold_top20, days),
+        lambda: overwrite_days(top_of(in_days(silver, days), top_n), lake.gold_top20, days),
     )
-    return LayerReport(*stored_counts(spark, lake, days), days)
+    per_day = counts_per_day(rows, silver, days)
+    return LayerReport(*map(sum, zip(*per_day.values())), days, per_day)
+
+
+def rebuild_days(
+    spark: SparkSession,
+    bronze: DataFrame,
+    lake: Lake,
+    days: Iterable[dt.date],
+    processed_at: dt.datetime | str | None = None,
+    top_n: int = DEFAULT_TOP_N,
+) -> LayerReport:
+    """Repair chosen UTC days: silver, quarantine, top N and statistics of each are
+    replaced in full from the bronze rows whose snapshot falls on it, whatever
+    date folder they were stored under. Days without such rows are cleared, all
+    others stay as they are, and a day listed twice counts once."""
+    chosen = sorted({(f"{day.year:04d}", f"{day.month:02d}", f"{day.day:02d}") for day in days})
+    return refresh_days(spark, bronze, lake, processed_at, top_n, days=chosen)
 
 
 def replace_snapshots(
@@ -214,18 +249,20 @@ def refresh_snapshots(
 ) -> LayerReport:
     """Write silver, quarantine and gold for the snapshots listed in ``keys``
     (one ``ingestion_timestamp`` column, already checkpointed) and nothing
-    else: other snapshots on the same days keep their stored rows."""
-    rows = join_small(bronze, keys, SNAPSHOT_KEY, "left_semi", materialized=True)
-    days = touched_days(rows)
+    else: other snapshots on the same days keep their stored rows. A snapshot
+    without bronze rows, such as an empty fetch, gets its statistics all the same."""
+    days = touched_days(keys)
     if not days:
         return LayerReport(0, 0, [])
+    rows = join_small(day_rows(bronze, days), keys, SNAPSHOT_KEY, "left_semi", materialized=True)
+    figures = keys.join(stats.market_stats(rows), SNAPSHOT_KEY, "left").na.fill(0, ["total_coins"])
     run_together(
         lambda: replace_snapshots(
             spark, lake.read_silver, lake.silver, silver_of(rows, processed_at), keys, days
         ),
         lambda: replace_snapshots(spark, lake.read_quarantine, lake.quarantine, quarantine_of(rows), keys, days),
         lambda: replace_snapshots(
-            spark, lake.read_gold_market_stats, lake.gold_market_stats, stats_of(rows), keys, days
+            spark, lake.read_gold_market_stats, lake.gold_market_stats, Q.with_utc_date_parts(figures), keys, days
         ),
     )
     silver = join_small(

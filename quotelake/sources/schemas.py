@@ -8,6 +8,7 @@ still load as one table.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DoubleType,
     IntegerType,
@@ -166,6 +167,34 @@ RUN_LOG = _struct(
     ("silver_rows", LongType()),
 )
 
+# What is kept of a day so that any range of days can be summed up from it.
+DAILY_SUMMARIES = _struct(
+    ("source", StringType()),
+    ("changes", LongType()),
+    ("change_sketch", BinaryType()),
+    ("gains", LongType()),
+    (
+        "gainers",
+        _struct(
+            ("sketch", BinaryType()),
+            ("maxItemsTracked", IntegerType()),
+            ("itemDataType", StringType()),
+            ("itemDataTypeDDL", StringType()),
+        ),
+    ),
+    ("year", StringType()),
+    ("month", StringType()),
+    ("day", StringType()),
+)
+
+# When a batch job last made the silver of a day anew.
+REBUILT_DAYS = _struct(
+    ("year", StringType()),
+    ("month", StringType()),
+    ("day", StringType()),
+    ("rebuilt_at", TimestampType()),
+)
+
 MERGED_GOLD = _struct(
     ("snapshot_at", TimestampType()),
     ("rank", IntegerType()),

@@ -7,8 +7,11 @@ UTC date of the snapshot as ``year=YYYY/month=MM/day=DD``.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,8 @@ from pyspark.sql.types import StructType
 from quotelake.sources import schemas
 from quotelake.sources.schemas import DATE_PARTITIONS, SNAPSHOT_KEY
 
+FOOTERS_AT_ONCE = 16
+
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a landing table with its declared schema."""
@@ -25,20 +30,22 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_layer(spark: SparkSession, path: str, schema: StructType, missing_ok: bool = True) -> DataFrame:
-    """Read a partitioned layer with its declared schema.
-
-    Partition strings stay strings ('04'). A layer that was never written reads
-    as an empty DataFrame of the same schema when ``missing_ok``.
-    """
+def read_table(spark: SparkSession, path: str, schema: StructType, missing_ok: bool = True) -> DataFrame:
+    """Read a stored table with its declared schema; one that was never written
+    reads as an empty DataFrame of the same schema when ``missing_ok``."""
     try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if missing_ok and "PATH_NOT_FOUND" in str(err.getCondition() or err):
             return spark.createDataFrame([], schema)
         raise
 
 
+def read_layer(spark: SparkSession, path: str, schema: StructType, missing_ok: bool = True) -> DataFrame:
+    """Read a layer partitioned by day; partition strings stay strings ('04')."""
+    return read_table(spark, path, schema, missing_ok)
+
+
 def clustered_by_day(df: DataFrame) -> DataFrame:
     """Rebalance rows by day before a partitioned write.
 
@@ -129,6 +136,14 @@ class Lake:
     def run_log(self) -> str:
         return self._p("runs/transform")
 
+    @property
+    def daily_summaries(self) -> str:
+        return self._p("gold/daily_summaries")
+
+    @property
+    def rebuilt_days(self) -> str:
+        return self._p("runs/rebuilt_days")
+
     @property
     def gold_history(self) -> str:
         return self._p("gold/top20_history")
@@ -143,8 +158,25 @@ class Lake:
         return with_streamed(read_layer(spark, self.bronze, schemas.BRONZE), streamed)
 
     def read_silver(self, spark: SparkSession) -> DataFrame:
+        """Silver rows of batch jobs and streams. What a stream cleaned before its
+        day was rebuilt is gone, and of a snapshot that a batch job has cleaned
+        counts what that left, which may be nothing but quarantined rows."""
+        stored = read_layer(spark, self.silver, schemas.SILVER)
         streamed = read_layer(spark, self.streamed(self.silver), schemas.SILVER)
-        return with_streamed(read_layer(spark, self.silver, schemas.SILVER), streamed)
+        if streamed.isEmpty():
+            return stored
+        rebuilt = read_table(spark, self.rebuilt_days, schemas.REBUILT_DAYS)
+        rebuilt = rebuilt.groupBy(*DATE_PARTITIONS).agg(F.max("rebuilt_at").alias("rebuilt_at"))
+        # One row per day of the calendar at most.
+        streamed = streamed.join(F.broadcast(rebuilt), DATE_PARTITIONS, "left")
+        streamed = streamed.where("rebuilt_at is null or silver_processed_at >= rebuilt_at").drop("rebuilt_at")
+        dropped = self.read_quarantine(spark).select(SNAPSHOT_KEY).distinct()
+        return with_streamed(stored, streamed.join(dropped, SNAPSHOT_KEY, "left_anti"))
+
+    def record_rebuilt(self, spark: SparkSession, days: Sequence[tuple[str, str, str]], started: dt.datetime) -> None:
+        """Note that silver of ``days`` was made anew from the bronze of ``started``."""
+        rows = [(*day, started) for day in sorted(set(days))]
+        spark.createDataFrame(rows, schemas.REBUILT_DAYS).coalesce(1).write.mode("append").parquet(self.rebuilt_days)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
         return read_layer(spark, self.quarantine, schemas.QUARANTINE)
@@ -163,12 +195,7 @@ class Lake:
         return stored.unionByName(streamed.join(stored.select("response_id"), "response_id", "left_anti"))
 
     def read_run_log(self, spark: SparkSession) -> DataFrame:
-        try:
-            return spark.read.schema(schemas.RUN_LOG).parquet(self.run_log)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err.getCondition() or err):
-                return spark.createDataFrame([], schemas.RUN_LOG)
-            raise
+        return read_table(spark, self.run_log, schemas.RUN_LOG)
 
 
 def conform(df: DataFrame, schema: StructType = schemas.BRONZE) -> DataFrame:
@@ -186,12 +213,20 @@ def conform(df: DataFrame, schema: StructType = schemas.BRONZE) -> DataFrame:
     return df.select(*cols)
 
 
-def read_drifting_files(spark: SparkSession, paths: list[str], schema: StructType = schemas.BRONZE) -> DataFrame:
-    """Read Parquet files whose column sets or types differ (each file keeps
-    the types it was written with) as one table: every file is read with its
-    own schema, conformed, and the results are unioned by name."""
-    frames = [conform(spark.read.parquet(p), schema) for p in paths]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+def stored_forms(spark: SparkSession, paths: Sequence[str]) -> list[tuple[StructType, list[str]]]:
+    """The schemas that Parquet files were written with, and the files of each.
+    Footers are read by several small jobs at a time."""
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        found = list(pool.map(lambda path: spark.read.parquet(path).schema, paths))
+    forms: dict[str, tuple[StructType, list[str]]] = {}
+    for path, schema in zip(paths, found):
+        forms.setdefault(schema.json(), (schema, []))[1].append(path)
+    return list(forms.values())
+
+
+def read_drifting_files(spark: SparkSession, paths: Sequence[str], schema: StructType = schemas.BRONZE) -> DataFrame:
+    """Read Parquet files whose column sets or types differ as one table. Files of
+    the same form are one scan, so the plan grows with the forms, not the files;
+    each form is conformed to ``schema``. Repeated rows stay repeated."""
+    frames = [conform(spark.read.schema(form).parquet(*files), schema) for form, files in stored_forms(spark, paths)]
+    return reduce(DataFrame.unionByName, frames, spark.createDataFrame([], schema))

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import gold_versions
 from quotelake.operators.snapshots import NoSnapshotError
-from quotelake.plans import dashboard, files, gold_history, ingest, layer_queries, resume, transform
+from quotelake.plans import catch_up, dashboard, files, gold_history, ingest, layer_queries, resume, transform
 from quotelake.plans.quote_queries import top20_per_snapshot
 from quotelake.session import configure
 from quotelake.sources import schemas
 from quotelake.sources.responses import is_accepted
-from quotelake.sources.tables import Lake, read_source
+from quotelake.sources.tables import Lake, read_drifting_files, read_source, stored_forms
 from quotelake.streaming.ingest import start_responses_to_bronze
+from quotelake.streaming.silver import start_bronze_to_silver
 from quotelake.streaming.sources import file_stream
 from tests.conftest import data_root
 from tests.fixtures import UTC, bronze_rows, edge_rows, logged_sample
@@ -276,3 +277,96 @@ def test_batch_and_stream_share_a_lake(spark, scratch_dir, batch_first):
     ingest.ingest(spark, responses, alone)
     assert_same_rows(spark_frame(lake.read_bronze(spark)), spark_frame(alone.read_bronze(spark)))
     assert lake.read_rejected(spark).count() == alone.read_rejected(spark).count()
+
+
+def test_rebuilt_day_forgets_streamed_rows_that_bronze_no_longer_gives(spark, scratch_dir):
+    """One streamed price turns out invalid and one snapshot is withdrawn; rows
+    that stream in after the rebuild count."""
+    first, second, third = (dt.datetime(2025, 4, 1, hour, tzinfo=UTC) for hour in (1, 2, 3))
+    valid = {"current_price": 2.0, "market_cap": 5.0}
+    lake = Lake(f"{scratch_dir}/lake")
+
+    def stream(rows):
+        bronze_rows(spark, rows).write.mode("append").parquet(f"{scratch_dir}/landed")
+        landed = file_stream(spark, f"{scratch_dir}/landed", schemas.BRONZE)
+        start_bronze_to_silver(landed, lake, f"{scratch_dir}/checkpoint").awaitTermination()
+
+    stream([{"id": "a", "ingestion_timestamp": first, **valid}, {"id": "b", "ingestion_timestamp": second, **valid}])
+    assert lake.read_silver(spark).count() == 2
+    corrected = bronze_rows(spark, [{"id": "a", "ingestion_timestamp": first, **valid, "current_price": -1.0}])
+    report = transform.rebuild_days(spark, corrected, lake, [dt.date(2025, 4, 1)])
+    assert (report.bronze_rows, report.silver_rows) == (1, 0)
+    assert lake.read_silver(spark).count() == 0 and lake.read_gold_top20(spark).count() == 0
+    stream([{"id": "c", "ingestion_timestamp": third, **valid}])
+    assert [r["id"] for r in lake.read_silver(spark).collect()] == ["c"]
+
+
+def test_rebuild_replaces_chosen_days_only(spark, scratch_dir):
+    """Rows count for the date of their fetch, whatever folder they lie under."""
+    days = [dt.date(2025, 4, day) for day in (1, 2, 3)]
+    valid = {"current_price": 2.0, "market_cap": 5.0}
+    rows = [{"id": str(d), "ingestion_timestamp": dt.datetime(d.year, d.month, d.day, 5, tzinfo=UTC), **valid} for d in days]
+    lake = Lake(scratch_dir)
+    transform.backfill(spark, bronze_rows(spark, rows), lake, PROCESSED)
+    misplaced = bronze_rows(spark, [{**rows[0], "name": "new", "day": "03"}, {**rows[2], "name": "new"}])
+    for _ in range(2):
+        report = transform.rebuild_days(spark, misplaced, lake, [days[1], days[0], days[0]], PROCESSED)
+        assert report.per_day == {("2025", "04", "01"): (1, 1), ("2025", "04", "02"): (0, 0)}
+        for layer in (lake.read_silver(spark), lake.read_gold_top20(spark)):
+            assert sorted((r["day"], r["name"]) for r in layer.collect()) == [("01", "new"), ("03", None)]
+        assert lake.read_gold_market_stats(spark).count() == 2
+
+
+def test_catching_up_handles_every_fetch_once(spark, scratch_dir, monkeypatch):
+    hours = [dt.datetime(2025, 7, 1, hour, tzinfo=UTC) for hour in range(4)]
+    coin = '{"id": "a", "symbol": "btc", "current_price": "2.5", "market_cap": 7.9, "price_change_percentage_24h": 1}'
+    landed = [
+        (1, hours[0], hours[3], 200, "", f"[{coin}, {{}}]"),
+        (2, hours[0], hours[3], 200, "", f"[{coin}, {{}}]"),
+        (3, hours[1], hours[3], 200, "", "[]"),
+        (4, hours[2], hours[3], 503, "", None),
+        (5, hours[2], hours[3], 200, "", "["),
+    ]
+    responses = spark.createDataFrame(landed, schemas.RESPONSES)
+    lake = Lake(scratch_dir)
+
+    def fail(*_):
+        raise OSError("no space left")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(transform, "refresh_snapshots", fail)
+        with pytest.raises(OSError):
+            catch_up.catch_up(spark, responses, lake)
+    assert lake.read_silver(spark).count() == 0 and lake.read_gold_top20(spark).count() == 0
+
+    report = catch_up.catch_up(spark, responses, lake)
+    assert [row["id"] for row in report.bronze_preview] == [None, "a"]
+    assert [row["symbol"] for row in report.top_preview] == ["BTC"]
+    expected = [("succeeded", None, 2, 1, 7, 1.0), ("succeeded", None, 0, 0, None, None), ("failed", "status", 0, 0, None, None)]
+    for _ in range(2):
+        found = catch_up.fetch_report(spark, lake).orderBy("fetched_at").collect()
+        assert [tuple(row)[1:] for row in found] == expected
+        layers, runs_logged = layer_frames(spark, lake), lake.read_run_log(spark).count()
+        catch_up.catch_up(spark, responses, lake)
+        assert lake.read_run_log(spark).count() == runs_logged
+        for name, frame in layer_frames(spark, lake).items():
+            assert_same_rows(frame, layers[name])
+
+
+def test_ingest_reports_an_accepted_empty_fetch(spark, scratch_dir):
+    when = dt.datetime(2025, 7, 1, tzinfo=UTC)
+    responses = spark.createDataFrame([(1, when, when, 200, "", "[]")], schemas.RESPONSES)
+    report = ingest.ingest(spark, responses, Lake(scratch_dir))
+    assert report.appended_rows == 0 and [r["rows"] for r in report.rows_per_snapshot.collect()] == [0]
+
+
+def test_files_of_one_form_are_one_scan(spark, scratch_dir):
+    paths = []
+    for i, (name, value) in enumerate([("market_cap", 1), ("market_cap", 2.5), ("market_cap", 3), ("extra", "x")]):
+        spark.createDataFrame([(str(i), value)], ["id", name]).coalesce(1).write.parquet(f"{scratch_dir}/{i}")
+        paths += spark.read.parquet(f"{scratch_dir}/{i}").inputFiles()
+    assert sorted(len(files) for _, files in stored_forms(spark, paths)) == [1, 1, 2]
+    found = read_drifting_files(spark, paths)
+    assert found.schema == schemas.BRONZE
+    assert {r["id"]: r["market_cap"] for r in found.collect()} == {"0": 1.0, "1": 2.5, "2": 3.0, "3": None}
+    assert read_drifting_files(spark, []).count() == 0

@@ -229,3 +229,22 @@ def test_row_digest_equality(spark):
     assert d[0] != d[1]
     assert d[0] == d[2]
     assert d[3] == d[4] != d[0]
+
+
+def test_source_times_with_missing_parts(spark):
+    expected = {
+        "1970": "1970-01-01T00:00:00",
+        "2025-04": "2025-04-01T00:00:00",
+        "2025-04-30": "2025-04-30T00:00:00",
+        "2025-04-30T05": "2025-04-30T05:00:00",
+        "2025-04-30T05:06+02:00": "2025-04-30T03:06:00",
+        "2025-04-30T05:06:07.5-0130": "2025-04-30T06:36:07.500000",
+        "2025-04-30T05:06:07+14": "2025-04-29T15:06:07",
+        "2025-04-30T05:06:07Z": "2025-04-30T05:06:07",
+        **dict.fromkeys(["2025-02-30", "2025-13", "2025-04-01T25", "197", "19700", "1970Z", " 1970", "2025-4-1", "", "pending"]),
+    }
+    df = spark.createDataFrame([(t,) for t in expected], "t string")
+    rows = df.select("t", F.unix_micros(Q.parse_time("t")).alias("at")).collect()
+    epoch = dt.datetime(1970, 1, 1)
+    found = {r["t"]: None if r["at"] is None else (epoch + dt.timedelta(microseconds=r["at"])).isoformat() for r in rows}
+    assert found == expected

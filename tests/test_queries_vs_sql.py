@@ -5,13 +5,13 @@ from __future__ import annotations
 
 import pytest
 
-from quotelake.plans import dashboard, layer_queries, quote_queries, response_queries
+from quotelake.plans import dashboard, layer_queries, price_queries, quote_queries, response_queries
 from quotelake.plans.oracles import reference_sql
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows, duckdb_frame, spark_frame
 
 QUERIES = {}
-for module in (dashboard, layer_queries, quote_queries, response_queries):
+for module in (dashboard, layer_queries, price_queries, quote_queries, response_queries):
     for name in reference_sql():
         if hasattr(module, name):
             QUERIES[name] = getattr(module, name)
@@ -24,6 +24,7 @@ APPROXIMATE = {"approx_distinct_coins_per_day"}
 # present per snapshot separately.
 TIED_RANKS = {
     "backfill_gold_history": "ingestion_timestamp",
+    "silver_day_rebuild": "ingestion_timestamp",
     "transform_latest_snapshot": "ingestion_timestamp",
     "merge_gold_history": "snapshot_at",
 }
