@@ -94,7 +94,7 @@ def frequent_gainers(summaries: DataFrame, first_day: dt.date, last_day: dt.date
     estimate, ``all_gains`` exact."""
     within = summaries.where((F.col("gains") > 0) & Q.partition_date().between(F.lit(first_day), F.lit(last_day)))
     # Sketches can't be combined over tasks without rows, which a group doesn't have.
-    merged = within.groupBy(F.lit(0)).agg(
+    merged = within.groupBy(F.lit("range")).agg(
         F.sum("gains").alias("all_gains"), F.expr(f"approx_top_k_combine(gainers, {COINS_TRACKED})").alias("gainers")
     )
     coins = merged.select("all_gains", F.expr(f"inline(approx_top_k_estimate(gainers, {COINS_TRACKED}))").alias("id", "gains"))
