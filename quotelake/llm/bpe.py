@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
-#: Words whose ids a Python worker remembers, beside as many older ones.
-REMEMBERED = 500_000
+#: Words whose ids a Python worker remembers, beside as many older ones, and first
+#: words of lines and runs of marks likewise. Together they take some 150 MB.
+REMEMBERED, REMEMBERED_FEW = 300_000, 50_000
 #: Longer runs without a space are rarely met again and aren't remembered.
 LONGEST_REMEMBERED = 64
 
@@ -75,16 +76,16 @@ class WordIds(dict):
     that are met again and again stay and rare ones go.
     """
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], most: int):
         super().__init__()
-        self.encode, self.older = encode, {}
+        self.encode, self.most, self.older = encode, most, {}
 
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word)
         if ids is None:
             ids = self.encode(word)
         if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self.most:
                 self.older = dict(self)
                 self.clear()
             self[word] = ids
@@ -104,9 +105,9 @@ class WordEncoder:
         self.merges_only = Tokenizer.from_str(tokenizer)
         self.merges_only.pre_tokenizer = None
         self.characters = dict(enumerate(byte_characters()))
-        self.spaced = WordIds(lambda word: self._ids_of_word(" " + word))
-        self.marks = WordIds(self._encode)
-        self.first = WordIds(self._ids_of_word)
+        self.spaced = WordIds(lambda word: self._ids_of_word(" " + word), REMEMBERED)
+        self.marks = WordIds(self._encode, REMEMBERED_FEW)
+        self.first = WordIds(self._ids_of_word, REMEMBERED_FEW)
 
     def encode(self, text: str | None) -> bytes:
         if not text:

@@ -22,12 +22,12 @@ LONGEST_SAMPLE = 50_000
 class Remembered(dict):
     """Values by word, worked out when first looked up."""
 
-    def __init__(self, value: Callable):
+    def __init__(self, value: Callable, most: int = REMEMBERED):
         super().__init__()
-        self.value = value
+        self.value, self.most = value, most
 
     def __missing__(self, word):
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.most:
             self.clear()
         self[word] = value = self.value(word)
         return value

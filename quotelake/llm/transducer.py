@@ -19,13 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from quotelake.llm.bpe import byte_characters, small_batches, token_bytes
+from quotelake.llm.bpe import WordIds, byte_characters, small_batches, token_bytes
 from quotelake.llm.features import Remembered
 
 #: Characters read and ids decoded at a time.
 SLICE = 1 << 16
 #: A run without white space is held back whole up to this length.
 LONGEST_OPEN = 1 << 12
+#: Words, and neighbouring tokens, that a Python worker remembers, and first words of
+#: lines and pieces of words likewise. Together they take some 150 MB.
+REMEMBERED, REMEMBERED_FEW = 200_000, 50_000
 #: Longer pieces are rarely met again and aren't remembered.
 LONGEST_REMEMBERED = 48
 
@@ -76,11 +79,11 @@ class Transducer:
         self.undecided = max(map(len, added), default=0) + 2
         self.split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
         self.characters = dict(enumerate(byte_characters()))
-        self.common = Remembered(self._ids_of_common)
-        self.words = Remembered(self._ids_of_run)
-        self.spaced = Remembered(self._ids_after_space)
+        self.common = WordIds(self._ids_of_common, REMEMBERED_FEW)
+        self.words = WordIds(self._ids_of_run, REMEMBERED_FEW)
+        self.spaced = WordIds(self._ids_after_space, REMEMBERED)
         self.line_end = self._ids_of_run("\n")
-        self.neighbours = Remembered(lambda pair: self._merged(pair[0] + pair[1]) == list(pair))
+        self.neighbours = Remembered(lambda pair: self._merged(pair[0] + pair[1]) == list(pair), REMEMBERED)
 
     def encode(self, slices: Iterable[str]) -> Iterator[bytes]:
         """The ids of the text that the slices make up, as they become final."""
