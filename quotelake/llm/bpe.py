@@ -156,13 +156,14 @@ def token_bytes(tokenizer: str) -> list[bytes]:
     return table
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, offsets: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: str, offsets: bool = False, decoded_too: bool = False) -> DataFrame:
     """(doc_id, ids) for every row: ``ids`` holds the whole text's tokens as
     little-endian unsigned 32-bit integers, without special tokens.
 
     With ``offsets``, the columns ``starts`` and ``ends`` give the characters
     of the text that each token covers; tokens that share a character's bytes
-    all cover it. Null and empty texts have no tokens, rows with repeated or
+    all cover it. With ``decoded_too``, the column ``decoded`` has the bytes that the
+    ids stand for, made in the same pass over the documents. Null and empty texts have no tokens, rows with repeated or
     null doc_ids stay as they are, and an empty table gives an empty result.
     """
 
@@ -175,9 +176,11 @@ def encode_documents(docs: DataFrame, tokenizer: str, offsets: bool = False) ->
                 spans = [character_offsets(text or "", i, tokenizer) for text, i in zip(texts, ids)]
                 for name, side in (("starts", 0), ("ends", 1)):
                     columns[name] = pa.array([span[side] for span in spans], pa.list_(pa.int32()))
+            if decoded_too:
+                columns["decoded"] = pa.array([decode(row, tokenizer) for row in ids], pa.binary())
             yield pa.RecordBatch.from_pydict(columns)
 
-    schema = "doc_id long, ids binary" + ", starts array<int>, ends array<int>" * offsets
+    schema = "doc_id long, ids binary" + ", starts array<int>, ends array<int>" * offsets + ", decoded binary" * decoded_too
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
 
 

@@ -48,24 +48,24 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document the number and digest of its tokens, and the digest of the
     text that they decode to."""
     tokenizer = bpe.from_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken"))
-    encoded = bpe.encode_documents(_read(spark, folder, "documents"), tokenizer)
+    encoded = bpe.encode_documents(_read(spark, folder, "documents"), tokenizer, decoded_too=True)
     return encoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(F.col("ids"), tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
 def streamed_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """As ``token_round_trip``, by the transducer and with another vocabulary."""
     tokenizer = bpe.from_json(_tokenizer("byte_bpe_50k.json"))
-    encoded = transducer.encode_documents(_read(spark, folder, "documents"), tokenizer)
+    encoded = transducer.encode_documents(_read(spark, folder, "documents"), tokenizer, decoded_too=True)
     return encoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(transducer.decoded(F.col("ids"), tokenizer).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

@@ -27,8 +27,8 @@ SLICE = 1 << 16
 #: A run without white space is held back whole up to this length.
 LONGEST_OPEN = 1 << 12
 #: Words, and neighbouring tokens, that a Python worker remembers, and first words of
-#: lines and pieces of words likewise. Together they take some 150 MB.
-REMEMBERED, REMEMBERED_FEW = 200_000, 50_000
+#: lines and pieces of words likewise. Together they take some 250 MB.
+REMEMBERED, REMEMBERED_FEW = 350_000, 100_000
 #: Longer pieces are rarely met again and aren't remembered.
 LONGEST_REMEMBERED = 48
 
@@ -223,25 +223,30 @@ def slices(text: str, size: int = SLICE) -> Iterator[str]:
     return (text[at : at + size] for at in range(0, len(text), size))
 
 
-def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: str, decoded_too: bool = False) -> DataFrame:
     """(doc_id, ids) for every row: the tokens of the whole text as little-endian
     unsigned 32-bit integers, as the tokenizer file gives them without the special
     tokens that it would put around a text.
 
     ``tokenizer`` is the JSON of a byte-level BPE tokenizer (``bpe.from_json``).
+    With ``decoded_too``, the column ``decoded`` has the text that the ids stand
+    for, made in the same pass over the documents.
     Null and empty texts have no tokens, texts of any length take the same
     memory beside the text and its ids, rows with repeated or null doc_ids are
     encoded each for itself, and an empty table gives an empty result.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, 256):
             texts = (text.decode("utf-8", "replace") if text else "" for text in batch.column("text").to_pylist())
             ids = [b"".join(transducer(tokenizer).encode(slices(text))) for text in texts]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            columns = {"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.binary())}
+            if decoded_too:
+                columns["decoded"] = pa.array([decoded_text(row, tokenizer) for row in ids], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return rows.mapInArrow(encode, "doc_id long, ids binary")
+    return rows.mapInArrow(encode, "doc_id long, ids binary" + ", decoded string" * decoded_too)
 
 
 def decode(blocks: Iterable[bytes], tokenizer: str) -> Iterator[str]:
@@ -253,15 +258,16 @@ def decode(blocks: Iterable[bytes], tokenizer: str) -> Iterator[str]:
     yield decoder.decode(b"", final=True)
 
 
+def decoded_text(ids: bytes, tokenizer: str) -> str:
+    """The whole text of ids, worked out block by block."""
+    return "".join(decode((ids[at : at + 4 * SLICE] for at in range(0, len(ids), 4 * SLICE)), tokenizer))
+
+
 def decoded(ids: Column, tokenizer: str) -> Column:
     """The text that a column of ids stands for; null ids give null."""
 
     @F.pandas_udf("string")
     def decode_column(column: pd.Series) -> pd.Series:
-        texts = [
-            None if row is None else "".join(decode((row[at : at + 4 * SLICE] for at in range(0, len(row), 4 * SLICE)), tokenizer))
-            for row in column
-        ]
-        return pd.Series(texts, dtype=object)
+        return pd.Series([None if row is None else decoded_text(row, tokenizer) for row in column], dtype=object)
 
     return decode_column(ids)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import random
+from hashlib import sha256
 from struct import pack
 
 import pytest
 from tokenizers import Tokenizer
 
-from quotelake.llm import bpe, transducer
+from quotelake.llm import bpe, queries, transducer
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PARTS = [
@@ -85,3 +86,16 @@ def test_decoding_joins_characters_split_over_blocks(tokenizer):
     blocks = [ids[at : at + 4] for at in range(0, len(ids), 4)]
     assert "".join(transducer.decode(blocks, tokenizer)) == "🙂漢"
     assert "".join(transducer.decode(blocks[:1], tokenizer)) == "�"
+
+
+def test_registered_round_trips_match_the_library(spark, scratch_dir):
+    """Both queries over a small folder, against digests made with the libraries."""
+    texts = [None, "", "one  two\n\nthree, é 漢字 🙂", "word " * 9000]
+    rows = [(i, text) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {row["doc_id"]: tuple(row)[1:] for row in queries.streamed_round_trip(spark, scratch_dir).collect()}
+    for i, text in rows:
+        ids = library_ids(text)
+        assert found[i] == (len(ids) // 4, sha256(ids).hexdigest(), sha256((text or "").encode()).hexdigest())
+    decoded = {row["doc_id"]: row["decoded_sha256"] for row in queries.token_round_trip(spark, scratch_dir).collect()}
+    assert decoded == {i: sha256((text or "").encode()).hexdigest() for i, text in rows}
