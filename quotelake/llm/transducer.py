@@ -27,8 +27,8 @@ SLICE = 1 << 16
 #: A run without white space is held back whole up to this length.
 LONGEST_OPEN = 1 << 12
 #: Words, and neighbouring tokens, that a Python worker remembers, and first words of
-#: lines and pieces of words likewise. Together they take some 250 MB.
-REMEMBERED, REMEMBERED_FEW = 350_000, 100_000
+#: lines and pieces of words likewise. Together they take some 450 MB.
+REMEMBERED, REMEMBERED_FEW = 600_000, 200_000
 #: Longer pieces are rarely met again and aren't remembered.
 LONGEST_REMEMBERED = 48
 
