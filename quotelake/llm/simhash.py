@@ -156,10 +156,10 @@ def _signed(bits: int) -> int:
 def one_of_each(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group, one row with
     the smallest doc_id stays, unchanged. Rows that share a doc_id are judged by
-    their own texts. Rows without a doc_id stay."""
+    their own texts. Rows without a doc_id stay. Very long texts are hashed whole,
+    other columns may have any name, and an empty table gives an empty result."""
     found = _grouped(docs, words, max_bits).where("doc_id is not null")
     kept = found.groupBy("group").agg(F.min(F.struct("doc_id", "fingerprint")).alias("kept")).select("kept.*")
-    kept = kept.toDF("_id", "_fingerprint")
-    same = (F.col("doc_id") == F.col("_id")) & (simhash_column(F.col("text"), words) == F.col("_fingerprint"))
-    one = docs.join(kept, same).dropDuplicates(["_id", "_fingerprint"]).select(docs.columns)
-    return one.unionByName(docs.where("doc_id is null"))
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", simhash_column(F.col("text"), words).alias("fingerprint"))
+    one = rows.join(kept, ["doc_id", "fingerprint"]).dropDuplicates(["doc_id", "fingerprint"])
+    return one.select("doc.*").unionByName(docs.where("doc_id is null"))

@@ -247,7 +247,7 @@ def test_lines_linked_through_others_keep_one(spark):
 
 
 @pytest.mark.parametrize("words", [3, 5, 10, 20, 30, 50])
-def test_similar_lines_share_a_key(words):
+def test_similar_lines_share_a_block(words):
     draw = random.Random(words)
     pairs = []
     while len(pairs) < 100:
@@ -260,7 +260,7 @@ def test_similar_lines_share_a_key(words):
             pairs.append(pair)
     keys = [set() for _ in range(200)]
     for index, key in zip(*lines.line_keys(sum(pairs, []))):
-        keys[index].add(key)
+        keys[index].add(int(key) >> lines.NEXT_BITS + lines.LENGTH_BITS)
     assert sum(bool(a & b) for a, b in zip(keys[::2], keys[1::2])) >= 90
 
 
@@ -305,3 +305,28 @@ def test_turns_without_a_conversation_id_stay(spark):
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
     found = {r["tree_id"]: chat.read_turns(r["formatted"]) for r in chat.format_branches(chat.as_replies(turns)).collect()}
     assert found == {None: [("user", "hi"), ("assistant", "hello")], 1: [("user", "bye")]}
+
+
+def test_other_columns_may_have_any_name(spark):
+    line = prose(random.Random(15), 60)
+    rows = [(1, line, 10, "x", 1.5), (2, line, 20, "y", 2.5), (None, line, 30, "z", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id int, `a.b` string, _row double")
+    one = simhash.one_of_each(docs)
+    assert one.columns == docs.columns
+    assert sorted(map(tuple, one.collect()), key=str) == sorted([rows[0], rows[2]], key=str)
+    cleaned = lines.without_repeated_lines(docs)
+    assert cleaned.columns == docs.columns
+    assert {r["_id"]: tuple(r)[1:] for r in cleaned.collect()} == {
+        10: ("", 10, "x", 1.5),
+        20: ("", 20, "y", 2.5),
+        30: (line, 30, "z", None),
+    }
+
+
+def test_unlike_lines_with_a_shared_beginning_give_few_pairs(spark):
+    """Four times the lines give about four times the pairs to compare."""
+    draw = random.Random(16)
+    start = prose(draw, 20)
+    texts = [f"{start} " + " ".join("".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(25)) for _ in range(2000)]
+    few, many = (lines._candidates(documents(spark, texts[:n])).count() for n in (500, 2000))
+    assert many < 6 * few
