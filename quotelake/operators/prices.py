@@ -21,12 +21,15 @@ def coin_quotes_per_instant(bronze: DataFrame) -> DataFrame:
 
     The rows of a coin are dealt by instant, so one that is polled all the time
     is spread over tasks. The quote is chosen in steps, one column at a time,
-    each a hash aggregation on plain numbers that needs no further shuffle.
+    each a hash aggregation on plain numbers that needs no further shuffle. As
+    their tables are much larger than the rows they read, the rows are dealt to
+    all shuffle partitions, which a given number keeps from being merged.
     """
+    partitions = int(bronze.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     at = ["id", SNAPSHOT_KEY]
     change = F.when(~F.isnan(CHANGE), F.col(CHANGE)).alias(CHANGE)
     rows = bronze.where(Q.is_kept() & F.col("id").isNotNull()).select(*at, "current_price", "market_cap", change)
-    rows = rows.repartition(*at).groupBy(*at, "market_cap", "current_price").agg(F.max(CHANGE).alias(CHANGE))
+    rows = rows.repartition(partitions, *at).groupBy(*at, "market_cap", "current_price").agg(F.max(CHANGE).alias(CHANGE))
     rows = rows.groupBy(*at, "market_cap").agg(
         F.max_by(CHANGE, "current_price").alias(CHANGE), F.max("current_price").alias("high"), F.min("current_price").alias("low")
     )

@@ -44,6 +44,15 @@ def test_looking_back_crosses_ranges(spark, keys):
     assert found == expected
 
 
+def test_quotes_are_spread_over_all_shuffle_partitions(spark):
+    """Few rows too, so that a task's tables stay small with many."""
+    rows = [("x", 1.0, 1.0, at(1 + n // 24, n % 24)) for n in range(200)]
+    quotes = spark.createDataFrame(rows, "id string, current_price double, market_cap double, ingestion_timestamp timestamp")
+    found = prices.coin_quotes_per_instant(quotes.withColumn(prices.CHANGE, F.lit(1.0)))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert found.select(F.spark_partition_id().alias("n")).distinct().count() == partitions
+
+
 def response(id_, when, status, body="[]"):
     return (id_, when, when, status, "", body)
 
