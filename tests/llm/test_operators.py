@@ -330,3 +330,17 @@ def test_unlike_lines_with_a_shared_beginning_give_few_pairs(spark):
     texts = [f"{start} " + " ".join("".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(25)) for _ in range(2000)]
     few, many = (lines._candidates(documents(spark, texts[:n])).count() for n in (500, 2000))
     assert many < 6 * few
+
+
+def test_every_similar_pair_of_a_crowded_block_is_linked(spark):
+    """All lines share the letters a to h and with it one block. Only two lines with
+    other letters in the same place are similar, wherever they lie in the block."""
+    places = range(9)
+    one, other = ([f"{'abcdefgh'[:at]}{two}{'abcdefgh'[at:]}" for at, two in zip(places, added)] for added in (
+        ["ij", "kl", "mn", "op", "qr", "st", "uv", "wx", "yz"], ["vu", "xw", "zy", "ji", "lk", "nm", "po", "rq", "ts"]
+    ))
+    texts = one + other
+    near = [(a, b) for b in range(18) for a in range(b) if lines.edit_similarity(texts[a], texts[b]) >= lines.SIMILARITY]
+    assert near == [(at, at + 9) for at in places]
+    cleaned = lines.without_repeated_lines(documents(spark, texts)).orderBy("doc_id")
+    assert [r["text"] for r in cleaned.collect()] == one + [""] * 9
