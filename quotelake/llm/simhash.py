@@ -1,4 +1,4 @@
-"""Near-duplicate documents by SimHash and deletion-variant signatures."""
+"""Near-duplicate documents by SimHash and signatures of some of its bits."""
 
 from __future__ import annotations
 
@@ -83,33 +83,35 @@ def _grouped(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
     return prints.join(grouped.join(named, "group").drop("least_id"), "fingerprint")
 
 
+def signature_masks(max_bits: int) -> list[int]:
+    """The bits of each signature: fingerprints that differ in at most ``max_bits``
+    have one of them in common, by the pigeonhole principle.
+
+    The fingerprint is cut into more segments than bits may differ, and a signature
+    is some of them together: half, up to three differing bits."""
+    equal = min(max(max_bits, 1), 3)
+    segments = max_bits + equal
+    edges = [BITS * i // segments for i in range(segments + 1)]
+    parts = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    return [sum(chosen) for chosen in combinations(parts, equal)]
+
+
 def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) between the first_ids of distinct fingerprints at most
-    ``max_bits`` apart, enough of them to join each connected group.
+    ``max_bits`` apart, enough of them to join each connected group. A link may
+    be repeated.
 
-    The fingerprint is cut into so few segments that one of them differs by at
-    most one bit. Each segment is indexed as it is and once for every bit with
-    that bit left out, so such a pair meets in an equality join, where all its
-    bits are compared. Signatures that very many fingerprints share would give
-    pairs without end there; ``_links_by_neighbour`` links those exactly.
+    Such a pair meets in an equality join of signatures, where all its bits are
+    compared. Signatures that very many fingerprints share would give pairs
+    without end there; ``_links_by_neighbour`` links those exactly.
     """
-    signatures = []
-    segments = max_bits // 2 + 1
-    edges = [BITS * i // segments for i in range(segments + 1)]
-    for low, high in zip(edges, edges[1:]):
-        whole = (1 << high) - (1 << low)
-        signatures += [(whole, 0)] + [(whole & ~(1 << bit), 1 << bit) for bit in range(low, high) if max_bits]
     masks = F.array(
-        *(
-            F.struct(F.lit(i).alias("kind"), F.lit(_signed(mask)).alias("kept"), F.lit(_signed(bit)).alias("left_out"))
-            for i, (mask, bit) in enumerate(signatures)
-        )
+        *(F.struct(F.lit(i).alias("kind"), F.lit(_signed(mask)).alias("kept")) for i, mask in enumerate(signature_masks(max_bits)))
     )
     index = distinct.select("fingerprint", "first_id", F.explode(masks).alias("m")).select(
         "fingerprint",
         "first_id",
         F.xxhash64("m.kind", F.col("fingerprint").bitwiseAND(F.col("m.kept"))).alias("signature"),
-        F.col("m.left_out").alias("left_out"),
     )
     shared = index.groupBy("signature").agg(F.count("*").alias("members")).where("members > 1")
     index = index.join(shared, "signature").checkpoint()
@@ -121,8 +123,6 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
         b,
         (F.col("a.signature") == F.col("b.signature"))
         & (F.col("a.fingerprint") < F.col("b.fingerprint"))
-        # Equal segments meet without a bit left out; met once is enough.
-        & ((F.col("a.left_out") == 0) | (apart.bitwiseAND(F.col("a.left_out")) != 0))
         & (F.bit_count(apart) <= max_bits),
     ).select(F.col("a.first_id").alias("a"), F.col("b.first_id").alias("b"))
     many = index.where(F.col("members") > PAIRED_UP_TO).select("fingerprint", "first_id").distinct()

@@ -49,6 +49,14 @@ def test_components_of_chains_and_stars(spark):
     assert found == groups_of({n for link in links if link[0] != link[1] for n in link}, links)
 
 
+def test_close_fingerprints_share_one_of_few_signatures():
+    """Every signature is a row of the index for each fingerprint."""
+    masks = simhash.signature_masks(2)
+    assert len(masks) <= 6 and all(mask.bit_count() >= 32 for mask in masks)
+    flips = [1 << a | 1 << b for a in range(64) for b in range(a + 1)]
+    assert all(any(flip & mask == 0 for mask in masks) for flip in flips)
+
+
 @pytest.mark.parametrize("max_bits", [0, 1, 2, 3])
 def test_fingerprint_links_join_every_group(spark, max_bits, monkeypatch):
     """Also where a crowded signature is linked without pairs."""
