@@ -5,24 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-#: Bytes of files in a micro-batch. Each has fixed costs, of state, commits and the
-#: day folders it rewrites, so their number follows the data and not its files.
-MICRO_BATCH_BYTES = 512 << 20
-
 
 def file_stream(
     spark: SparkSession,
     folder: str,
     schema: StructType,
     max_files_per_trigger: int | None = None,
-    max_bytes_per_trigger: int = MICRO_BATCH_BYTES,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Parquet files landing in ``folder`` as a stream, oldest file first,
-    read with a declared schema. One micro-batch takes on files of
-    ``max_bytes_per_trigger``, or ``max_files_per_trigger`` files if given."""
+    read with a declared schema.
+
+    A micro-batch takes all files that have landed, as each one rewrites the days
+    it touches: a backlog taken in parts would rewrite them once for every part.
+    ``max_files_per_trigger`` or ``max_bytes_per_trigger`` make the steps smaller."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    else:
+    elif max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(folder)
