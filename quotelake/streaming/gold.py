@@ -33,7 +33,7 @@ from quotelake.plans.transform import in_days, replace_snapshots, touched_days
 from quotelake.session import shared_dir
 from quotelake.sources import schemas
 from quotelake.sources.schemas import DATE_PARTITIONS, SNAPSHOT_KEY
-from quotelake.sources.tables import Lake, read_layer
+from quotelake.sources.tables import Lake, clustered_by_day, read_layer
 
 STREAM_COLUMN = "stream_id"
 BATCH_COLUMN = "batch_id"
@@ -104,7 +104,8 @@ def start_snapshot_top20(
                 {STREAM_COLUMN: F.lit(stream_id), BATCH_COLUMN: F.lit(batch_id).cast("long")}
             )
             (
-                cleaned.write.mode("overwrite")
+                clustered_by_day(cleaned)
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(*DATE_PARTITIONS, STREAM_COLUMN, BATCH_COLUMN)
                 .parquet(silver_path)
