@@ -17,7 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake.functions.quotes import utc_date_parts
 from quotelake.sources import responses as R
 from quotelake.sources.schemas import BRONZE_FIELDS, DATE_PARTITIONS
-from quotelake.sources.tables import Lake
+from quotelake.sources.tables import Lake, clustered_by_day
+
+# Most files that a micro-batch adds to a day of bronze. They share out a day that
+# holds many of the rows.
+FILES_PER_DAY = 8
 
 
 def bronze_rows(responses: DataFrame) -> DataFrame:
@@ -31,6 +35,14 @@ def bronze_rows(responses: DataFrame) -> DataFrame:
     return rows.withColumns(utc_date_parts("ingestion_timestamp"))
 
 
+def in_few_files(bronze: DataFrame) -> DataFrame:
+    """Bronze rows dealt out by day, so that not every task writes a file for every
+    day. Streams with state don't size their tasks as they run, so the parts of a
+    day are fixed."""
+    part = F.pmod(F.xxhash64("ingestion_timestamp", "id"), F.lit(FILES_PER_DAY))
+    return bronze.repartition(*DATE_PARTITIONS, part)
+
+
 def start_responses_to_bronze(
     responses_stream: DataFrame,
     lake: Lake,
@@ -55,6 +67,6 @@ def start_responses_to_bronze(
 
     rejected = R.rejected(responses_stream).withColumns(utc_date_parts("fetched_at"))
     return [
-        sink(bronze_rows(responses_stream), lake.streamed(lake.bronze), "bronze"),
-        sink(rejected, lake.streamed(lake.rejected_responses), "rejected"),
+        sink(in_few_files(bronze_rows(responses_stream)), lake.streamed(lake.bronze), "bronze"),
+        sink(clustered_by_day(rejected), lake.streamed(lake.rejected_responses), "rejected"),
     ]

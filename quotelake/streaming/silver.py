@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.operators import cleaning
 from quotelake.sources.schemas import DATE_PARTITIONS
-from quotelake.sources.tables import Lake
+from quotelake.sources.tables import Lake, clustered_by_day
 
 
 def start_bronze_to_silver(
@@ -25,7 +25,8 @@ def start_bronze_to_silver(
     ``silver_processed_at`` is the micro-batch time."""
     silver = cleaning.to_silver(bronze_stream, processed_at=None)
     writer = (
-        silver.writeStream.format("parquet")
+        clustered_by_day(silver)
+        .writeStream.format("parquet")
         .option("path", lake.streamed(lake.silver))
         .option("checkpointLocation", checkpoint)
         .partitionBy(*DATE_PARTITIONS)
