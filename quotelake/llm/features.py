@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 #: Size of the hashed feature space; two features rarely meet in it.
 DIMENSIONS = 1 << 20
 #: Words whose values a Python worker remembers; past it, it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: Labelled rows that a classifier learns from at most, about.
 SAMPLE_ROWS = 12_000
 #: Longer texts are scored like any other but not learned from.

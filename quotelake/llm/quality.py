@@ -28,8 +28,9 @@ def shape(word: str) -> str:
     return _REPEATS.sub(r"\1\1", re.sub(r"\d+", "0", word))
 
 
-def _hashes(word: str) -> tuple[int, int]:
-    return hash_feature(word.lower()), hash_feature("shape " + shape(word))
+def _hashes(word: str) -> int:
+    """The word's hash above that of its shape, in one number: many are remembered."""
+    return hash_feature(word.lower()) << 32 | hash_feature("shape " + shape(word))
 
 
 def word_hashes() -> Remembered:
@@ -43,10 +44,11 @@ def indicators(text: str | None, hashes: Remembered) -> np.ndarray:
     if not words:
         return np.zeros(1, dtype=np.int64)
     pairs = np.array([hashes[word] for word in words], dtype=np.uint64)
-    found, grams = [pairs[:, 0]], pairs[:, 1]
+    words, shapes = pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)
+    found, grams = [words], shapes
     for n in range(3):
         found.append(grams)
-        grams = grams[:-1] * np.uint64(1_000_003) + pairs[n + 1 :, 1]
+        grams = grams[:-1] * np.uint64(1_000_003) + shapes[n + 1 :]
     return np.unique(np.concatenate(found) % np.uint64(DIMENSIONS - 1)).astype(np.int64) + 1
 
 
