@@ -11,12 +11,13 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
-#: Words whose ids a Python worker remembers, beside as many older ones, and first
-#: words of lines and runs of marks likewise. Together they take some 150 MB.
+#: Words whose ids a Python worker remembers, beside as many older ones, and runs
+#: of marks likewise. Together they take some 150 MB.
 REMEMBERED, REMEMBERED_FEW = 300_000, 50_000
 #: Longer runs without a space are rarely met again and aren't remembered.
 LONGEST_REMEMBERED = 64
@@ -27,9 +28,13 @@ _ALL_WHITE = [character for character in map(chr, range(0x3001)) if re.fullmatch
 #: A space or line end next to more white space; texts without such a pair can
 #: be split at every space and line end.
 _LONGER_RUNS = sorted({pair for a in _ALL_WHITE for b in " \n" for pair in (a + b, b + a)})
+#: Those that a text without any other white space can have.
+_USUAL_RUNS, _OTHER_WHITE = ("  ", " \n", "\n ", "\n\n"), [character for character in _ALL_WHITE if character not in " \n"]
+#: Put between the pieces of texts that don't have it.
+_CUT = "\x1f"
 #: Words of Latin letters are a piece each in every byte-level vocabulary.
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
-_WORD_AND_MARKS = re.compile(r"([^\W_]+)([!-&(-/:-@\[-`{-~]+)")
+_WORD_AND_MARKS = re.compile(r"( ?[^\W_]+)([!-&(-/:-@\[-`{-~]+)")
 
 
 def byte_characters() -> list[str]:
@@ -69,6 +74,14 @@ def from_json(path: str) -> str:
         return file.read()
 
 
+def _has_longer_runs(text: str) -> bool:
+    """Whether a text can't be split at every space and line end, or has a
+    separator. Single characters are found many times faster than pairs, and
+    most texts have no other white space than spaces and line ends."""
+    runs = [_CUT, *_LONGER_RUNS] if any(map(text.__contains__, _OTHER_WHITE)) else _USUAL_RUNS
+    return any(map(text.__contains__, runs))
+
+
 class WordIds(dict):
     """The ids of words, encoded when first looked up.
 
@@ -102,38 +115,57 @@ class WordEncoder:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.merges_only = Tokenizer.from_str(tokenizer)
-        self.merges_only.pre_tokenizer = None
+        self.merges = self.tokenizer.model
         self.characters = dict(enumerate(byte_characters()))
-        self.spaced = WordIds(lambda word: self._ids_of_word(" " + word), REMEMBERED)
+        self.space = self.characters[ord(" ")]
+        self.words = WordIds(self._ids_of_word, REMEMBERED)
         self.marks = WordIds(self._encode, REMEMBERED_FEW)
-        self.first = WordIds(self._ids_of_word, REMEMBERED_FEW)
 
     def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        if any(run in text for run in _LONGER_RUNS):
-            return b"".join(map(self._ids_of_word, _RUN.findall(text)))
-        return self.first["\n"].join(map(self._ids_of_line, text.split("\n")))
-
-    def _ids_of_line(self, line: str) -> bytes:
-        first, *rest = line.split(" ")
-        return self.first[first] + b"".join(map(self.spaced.__getitem__, rest))
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text. A word is looked up once for all of them."""
+        found = [b""] * len(texts)
+        usual = []
+        for i, text in enumerate(texts):
+            if text and _has_longer_runs(text):
+                found[i] = b"".join(map(self._ids_of_word, _RUN.findall(text)))
+            elif text:
+                usual.append(i)
+        if usual:
+            cut = [texts[i].replace(" ", _CUT + " ").replace("\n", f"{_CUT}\n{_CUT}") for i in usual]
+            pieces = pc.split_pattern(pa.array(cut, pa.large_string()), _CUT)
+            words = pieces.flatten().dictionary_encode()
+            distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+            ids = pa.array(list(map(self.words.__getitem__, distinct)), pa.large_binary()).take(words.indices)
+            _, offsets, data = ids.buffers()
+            ends = np.frombuffer(offsets, np.int64)[pieces.offsets.to_numpy()].tolist()
+            for i, start, end in zip(usual, ends, ends[1:]):
+                if start < end:
+                    found[i] = data[start:end].to_pybytes()
+        return found
 
     def _ids_of_word(self, word: str) -> bytes:
         """Marks after a word are a piece of their own, and the word without
         them is likelier to be known."""
-        spaced = word.startswith(" ")
-        if parts := _WORD_AND_MARKS.fullmatch(word, spaced):
-            return (self.spaced if spaced else self.first)[parts[1]] + self.marks[parts[2]]
+        if _LATIN_WORD.fullmatch(word):
+            return self._merge(word)
+        if parts := _WORD_AND_MARKS.fullmatch(word):
+            return self.words[parts[1]] + self.marks[parts[2]]
         return self._encode(word)
 
-    def _encode(self, piece: str) -> bytes:
-        """Whole pieces need no splitting, only their bytes' characters."""
-        tokenizer = self.tokenizer
-        if _LATIN_WORD.fullmatch(piece):
-            tokenizer, piece = self.merges_only, piece.encode().decode("latin-1").translate(self.characters)
-        ids = tokenizer.encode(piece, add_special_tokens=False).ids
+    def _merge(self, piece: str) -> bytes:
+        """Whole pieces need no splitting, so the merges alone give their ids."""
+        if piece.isascii():
+            piece = piece.replace(" ", self.space)
+        else:
+            piece = piece.encode().decode("latin-1").translate(self.characters)
+        tokens = self.merges.tokenize(piece)
+        return pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+
+    def _encode(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)
 
 
@@ -170,7 +202,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, offsets: bool = False, dec
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             texts = batch.column("text").to_pylist()
-            ids = [word_encoder(tokenizer).encode(text) for text in texts]
+            ids = word_encoder(tokenizer).encode_all(texts)
             columns = {"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.binary())}
             if offsets:
                 spans = [character_offsets(text or "", i, tokenizer) for text, i in zip(texts, ids)]

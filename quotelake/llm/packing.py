@@ -30,8 +30,9 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = word_encoder(tokenizer).encode(text) + last
+            encoded = word_encoder(tokenizer).encode_all(batch.column("text").to_pylist())
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
+                ids += last
                 for at in range(0, len(ids), 4 * capacity):
                     piece = ids[at : at + 4 * capacity]
                     rows.append((doc_id, at // 4, len(piece) // 4, len(ids) // 4, piece))
