@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -352,3 +353,20 @@ def test_every_similar_pair_of_a_crowded_block_is_linked(spark):
     assert near == [(at, at + 9) for at in places]
     cleaned = lines.without_repeated_lines(documents(spark, texts)).orderBy("doc_id")
     assert [r["text"] for r in cleaned.collect()] == one + [""] * 9
+
+
+def test_steps_of_line_deduplication_leave_no_shuffle_files(spark):
+    def shuffled():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+        found = (name for folder in folders for _, _, names in os.walk(folder.getPath()) for name in names)
+        return {name for name in found if name.startswith("shuffle_")}
+
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    setting, before = spark.conf.get(name, None), shuffled()
+    draw = random.Random(17)
+    lines.repeated_lines(documents(spark, [prose(draw, 40) for _ in range(20)] * 2))
+    until = time.monotonic() + 20
+    while (left := shuffled() - before) and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not left
+    assert spark.conf.get(name, None) == setting
